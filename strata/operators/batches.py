@@ -18,10 +18,11 @@ def last_load_per_partition(batches: DataFrame, partition: str, order: list[str]
     part = stored_partition_value(F.col(partition))
     rows = batches.withColumn("_part", part)
     ordering = F.struct(*[F.col(c) for c in order])
-    winners = rows.groupBy("_part").agg(F.max(ordering).alias("_win"))
-    winners = winners.select("_part", *[F.col(f"_win.{c}").alias(c) for c in order])
-    joined = rows.join(winners, [rows["_part"].eqNullSafe(winners["_part"])] + [rows[c] == winners[c] for c in order])
-    return joined.select(*[rows[c] for c in columns if c != partition], rows["_part"].alias(partition))
+    winners = rows.groupBy(F.col("_part").alias("_wpart")).agg(F.max(ordering).alias("_win"))
+    winners = winners.select("_wpart", *[F.col(f"_win.{c}").alias(f"_w_{c}") for c in order])
+    cond = [F.col("_part").eqNullSafe(F.col("_wpart"))] + [F.col(c) == F.col(f"_w_{c}") for c in order]
+    joined = rows.join(winners, cond)
+    return joined.select(*[F.col(c) for c in columns if c != partition], F.col("_part").alias(partition))
 
 
 def batch_order(batches: DataFrame, order: list[str], batch_key: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import sys
@@ -64,6 +65,8 @@ def _norm(v):
         return float(f"{v:.9g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None).isoformat()
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
