@@ -1,0 +1,444 @@
+"""Avro tables for the landing layer.
+
+Where Spark's Avro module is deployed, tables use ``format("avro")`` directly. Where it is not, the same tables are
+read and written by :class:`AvroFiles`, a Spark Python data source that encodes flat records (string, int, long,
+double, boolean; each nullable) into standard Avro object container files, Snappy-compressed, on the executors.
+
+Layout of a table written by the Python data source::
+
+    <path>/_committed              JSON: live version, Spark schema, partition columns
+    <path>/v-<id>/<col>=<value>/part-<task>-<uuid>.avro
+
+A write goes into a new version directory, and the commit on the driver switches ``_committed`` to it, so readers
+never see a half-written table and an overwrite replaces the whole table at once. Directories of older versions are
+left in place for the storage's own retention to remove.
+"""
+
+from __future__ import annotations
+
+import io
+import json
+import os
+import struct
+import sys
+import uuid
+import zlib
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    InputPartition,
+    WriterCommitMessage,
+)
+
+FORMAT_NAME = "strata_avro"
+POINTER = "_committed"
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MAGIC = b"Obj\x01"
+_BLOCK_ROWS = 4096
+
+# Spark type -> Avro primitive type of a flat record field.
+_AVRO_TYPES = {
+    T.StringType: "string",
+    T.IntegerType: "int",
+    T.LongType: "long",
+    T.DoubleType: "double",
+    T.BooleanType: "boolean",
+}
+
+
+def avro_type_of(dt: T.DataType) -> str:
+    for cls, name in _AVRO_TYPES.items():
+        if isinstance(dt, cls):
+            return name
+    raise ValueError(f"column type {dt} has no flat Avro encoding")
+
+
+def avro_schema_json(schema: T.StructType, record_name: str = "record") -> str:
+    """Avro record schema of the columns; every field is a union of its type and null, in that order."""
+    fields = [{"name": f.name, "type": [avro_type_of(f.dataType), "null"]} for f in schema.fields]
+    return json.dumps({"type": "record", "name": record_name, "fields": fields})
+
+
+# -- binary encoding -------------------------------------------------------------------------------------------------
+
+
+def _zigzag(n: int) -> bytes:
+    n = (n << 1) ^ (n >> 63)
+    out = bytearray()
+    while n & ~0x7F:
+        out.append((n & 0x7F) | 0x80)
+        n >>= 7
+    out.append(n)
+    return bytes(out)
+
+
+def _read_long(buf: io.BytesIO) -> int:
+    shift = result = 0
+    while True:
+        b = buf.read(1)[0]
+        result |= (b & 0x7F) << shift
+        if not b & 0x80:
+            break
+        shift += 7
+    return (result >> 1) ^ -(result & 1)
+
+
+def _encode_value(kind: str, v, out: bytearray) -> None:
+    if v is None:
+        out += _zigzag(1)
+        return
+    out += _zigzag(0)
+    if kind == "string":
+        data = v.encode("utf-8")
+        out += _zigzag(len(data))
+        out += data
+    elif kind in ("int", "long"):
+        out += _zigzag(int(v))
+    elif kind == "double":
+        out += struct.pack("<d", v)
+    elif kind == "boolean":
+        out.append(1 if v else 0)
+
+
+def _decode_value(kind: str, buf: io.BytesIO):
+    if kind == "string":
+        return buf.read(_read_long(buf)).decode("utf-8")
+    if kind in ("int", "long"):
+        return _read_long(buf)
+    if kind == "double":
+        return struct.unpack("<d", buf.read(8))[0]
+    if kind == "boolean":
+        return buf.read(1) != b"\x00"
+    raise ValueError(f"unsupported Avro type {kind}")
+
+
+def _snappy_compress(data: bytes) -> bytes:
+    import pyarrow as pa
+
+    body = pa.compress(data, codec="snappy", asbytes=True)
+    return body + struct.pack(">I", zlib.crc32(data) & 0xFFFFFFFF)
+
+
+def _snappy_decompress(data: bytes) -> bytes:
+    import pyarrow as pa
+
+    body = data[:-4]
+    size = shift = i = 0
+    while True:
+        b = body[i]
+        size |= (b & 0x7F) << shift
+        i += 1
+        if not b & 0x80:
+            break
+        shift += 7
+    return pa.decompress(body, decompressed_size=size, codec="snappy", asbytes=True)
+
+
+def encode_container(schema_json: str, rows: list[tuple], codec: str = "snappy") -> bytes:
+    """An Avro object container file holding ``rows`` (tuples in schema field order)."""
+    kinds = [f["type"][0] for f in json.loads(schema_json)["fields"]]
+    sync = uuid.uuid4().bytes
+    out = bytearray(_MAGIC)
+    meta = {"avro.schema": schema_json.encode("utf-8"), "avro.codec": codec.encode("utf-8")}
+    out += _zigzag(len(meta))
+    for k, v in meta.items():
+        kb = k.encode("utf-8")
+        out += _zigzag(len(kb)) + kb + _zigzag(len(v)) + v
+    out += _zigzag(0) + sync
+    for start in range(0, len(rows), _BLOCK_ROWS):
+        chunk = rows[start : start + _BLOCK_ROWS]
+        block = bytearray()
+        for row in chunk:
+            for kind, v in zip(kinds, row):
+                _encode_value(kind, v, block)
+        data = _snappy_compress(bytes(block)) if codec == "snappy" else bytes(block)
+        out += _zigzag(len(chunk)) + _zigzag(len(data)) + data + sync
+    return bytes(out)
+
+
+def decode_container(data: bytes):
+    """Field names and row tuples of an Avro object container file with flat nullable fields."""
+    buf = io.BytesIO(data)
+    if buf.read(4) != _MAGIC:
+        raise ValueError("not an Avro object container file")
+    meta = {}
+    while True:
+        n = _read_long(buf)
+        if n == 0:
+            break
+        if n < 0:
+            _read_long(buf)
+            n = -n
+        for _ in range(n):
+            k = buf.read(_read_long(buf)).decode("utf-8")
+            meta[k] = buf.read(_read_long(buf))
+    sync = buf.read(16)
+    schema = json.loads(meta["avro.schema"].decode("utf-8"))
+    codec = meta.get("avro.codec", b"null").decode("utf-8")
+    fields = []
+    for f in schema["fields"]:
+        branches = f["type"] if isinstance(f["type"], list) else [f["type"]]
+        fields.append((f["name"], branches))
+    names = [f[0] for f in fields]
+    rows = []
+    while buf.tell() < len(data):
+        count = _read_long(buf)
+        size = _read_long(buf)
+        block = buf.read(size)
+        if buf.read(16) != sync:
+            raise ValueError("Avro sync marker mismatch")
+        if codec == "snappy":
+            block = _snappy_decompress(block)
+        elif codec == "deflate":
+            block = zlib.decompress(block, -15)
+        b = io.BytesIO(block)
+        for _ in range(count):
+            row = []
+            for _name, branches in fields:
+                kind = branches[_read_long(b)] if len(branches) > 1 else branches[0]
+                row.append(None if kind == "null" else _decode_value(kind, b))
+            rows.append(tuple(row))
+    return names, rows
+
+
+# -- paths -----------------------------------------------------------------------------------------------------------
+
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def escape_partition_value(value) -> str:
+    if value is None or value == "":
+        return DEFAULT_PARTITION
+    text = str(value)
+    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED or ord(ch) < 0x20 else ch for ch in text)
+
+
+def unescape_partition_value(text: str):
+    if text == DEFAULT_PARTITION:
+        return None
+    out, i = [], 0
+    while i < len(text):
+        if text[i] == "%" and i + 2 < len(text):
+            try:
+                out.append(chr(int(text[i + 1 : i + 3], 16)))
+                i += 3
+                continue
+            except ValueError:
+                pass
+        out.append(text[i])
+        i += 1
+    return "".join(out)
+
+
+def _filesystem(path: str):
+    from pyarrow import fs
+
+    if path.startswith("file:") and not path.startswith("file://"):
+        path = "file://" + path[len("file:") :]
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), os.path.abspath(path)
+
+
+def read_pointer(path: str):
+    filesystem, base = _filesystem(path)
+    try:
+        with filesystem.open_input_stream(f"{base}/{POINTER}") as f:
+            return json.loads(f.read().decode("utf-8"))
+    except (FileNotFoundError, OSError):
+        return None
+
+
+# -- the data source ---------------------------------------------------------------------------------------------------
+
+
+def _cast_value(dt: T.DataType, v):
+    if v is None:
+        return None
+    if isinstance(dt, T.StringType):
+        return str(v)
+    if isinstance(dt, (T.IntegerType, T.LongType)):
+        return int(v)
+    if isinstance(dt, T.DoubleType):
+        return float(v)
+    if isinstance(dt, T.BooleanType):
+        return bool(v)
+    return v
+
+
+@dataclass
+class _FilePartition(InputPartition):
+    file: str
+    partition_values: dict
+
+
+@dataclass
+class _WrittenFiles(WriterCommitMessage):
+    files: list
+
+
+class AvroFiles(DataSource):
+    """Avro object container files as a Spark data source (options: ``path``, ``partitionBy``, ``recordName``)."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT_NAME
+
+    def schema(self):
+        pointer = read_pointer(self.options["path"])
+        if pointer is None:
+            raise ValueError(f"no committed Avro table at {self.options['path']}; give a schema to read it")
+        return pointer["schema"]
+
+    def reader(self, schema: T.StructType) -> DataSourceReader:
+        return _AvroReader(self.options["path"], schema)
+
+    def writer(self, schema: T.StructType, overwrite: bool) -> DataSourceWriter:
+        parts = [p for p in self.options.get("partitionBy", "").split(",") if p]
+        return _AvroWriter(self.options["path"], schema, parts, self.options.get("recordName", "record"), overwrite)
+
+
+class _AvroReader(DataSourceReader):
+    def __init__(self, path: str, schema: T.StructType):
+        self.path = path
+        self.schema = schema
+
+    def partitions(self):
+        pointer = read_pointer(self.path)
+        if pointer is None:
+            return []
+        from pyarrow import fs
+
+        filesystem, base = _filesystem(self.path)
+        root = f"{base}/{pointer['version']}"
+        infos = filesystem.get_file_info(fs.FileSelector(root, recursive=True, allow_not_found=True))
+        out = []
+        for info in sorted(infos, key=lambda i: i.path):
+            if info.type != fs.FileType.File or not info.base_name.endswith(".avro"):
+                continue
+            rel = info.path[len(root) :].strip("/").split("/")[:-1]
+            values = {}
+            for seg in rel:
+                if "=" in seg:
+                    k, v = seg.split("=", 1)
+                    values[k] = unescape_partition_value(v)
+            out.append(_FilePartition(info.path, values))
+        return out
+
+    def read(self, partition: _FilePartition):
+        filesystem, _ = _filesystem(self.path)
+        with filesystem.open_input_stream(partition.file) as f:
+            names, rows = decode_container(f.read())
+        index = {n: i for i, n in enumerate(names)}
+        fields = self.schema.fields
+        for row in rows:
+            yield tuple(
+                _cast_value(fl.dataType, partition.partition_values.get(fl.name))
+                if fl.name in partition.partition_values
+                else (_cast_value(fl.dataType, row[index[fl.name]]) if fl.name in index else None)
+                for fl in fields
+            )
+
+
+class _AvroWriter(DataSourceWriter):
+    def __init__(self, path, schema, partition_by, record_name, overwrite):
+        self.path = path
+        self.schema = schema
+        self.partition_by = partition_by
+        self.record_name = record_name
+        self.overwrite = overwrite
+        current = read_pointer(path)
+        self.version = f"v-{uuid.uuid4().hex[:16]}" if overwrite or current is None else current["version"]
+
+    def write(self, iterator):
+        from pyspark import TaskContext
+
+        data_fields = [f for f in self.schema.fields if f.name not in self.partition_by]
+        schema_json = avro_schema_json(T.StructType(data_fields), self.record_name)
+        names = self.schema.names
+        data_idx = [names.index(f.name) for f in data_fields]
+        part_idx = [names.index(p) for p in self.partition_by]
+        groups: dict[tuple, list] = {}
+        for row in iterator:
+            values = tuple(row)
+            groups.setdefault(tuple(values[i] for i in part_idx), []).append(tuple(values[i] for i in data_idx))
+        ctx = TaskContext.get()
+        task = f"{ctx.partitionId():05d}" if ctx else "00000"
+        filesystem, base = _filesystem(self.path)
+        written = []
+        for key, rows in groups.items():
+            sub = "/".join(f"{p}={escape_partition_value(v)}" for p, v in zip(self.partition_by, key))
+            folder = f"{base}/{self.version}" + (f"/{sub}" if sub else "")
+            filesystem.create_dir(folder, recursive=True)
+            target = f"{folder}/part-{task}-{uuid.uuid4().hex[:12]}.avro"
+            with filesystem.open_output_stream(target) as f:
+                f.write(encode_container(schema_json, rows))
+            written.append(target)
+        return _WrittenFiles(written)
+
+    def commit(self, messages):
+        filesystem, base = _filesystem(self.path)
+        filesystem.create_dir(f"{base}/{self.version}", recursive=True)
+        pointer = {"version": self.version, "schema": self.schema.json(), "partitionBy": self.partition_by}
+        pointer["schema"] = T.StructType.fromJson(json.loads(pointer["schema"])).simpleString()[len("struct<") : -1]
+        tmp = f"{base}/{POINTER}.{uuid.uuid4().hex[:8]}"
+        with filesystem.open_output_stream(tmp) as f:
+            f.write(json.dumps(pointer).encode("utf-8"))
+        filesystem.move(tmp, f"{base}/{POINTER}")
+
+    def abort(self, messages):
+        pass
+
+
+# -- public helpers ----------------------------------------------------------------------------------------------------
+
+
+def native_avro_available(spark: SparkSession) -> bool:
+    """Whether Spark's own Avro module is on the classpath."""
+    try:
+        jvm = spark.sparkContext._jvm
+        jvm.org.apache.spark.sql.execution.datasources.DataSource.lookupDataSource(
+            "avro", spark._jsparkSession.sessionState().conf()
+        )
+        return True
+    except Exception:
+        return False
+
+
+def avro_format(spark: SparkSession) -> str:
+    """Name of the format to read and write Avro with in this session."""
+    if native_avro_available(spark):
+        return "avro"
+    # Ship this module's code with the data source itself, so executors need not have the package installed.
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(AvroFiles)
+    return FORMAT_NAME
+
+
+def write_avro(df: DataFrame, path: str, partition_by: list[str] | None = None, record_name: str = "record") -> None:
+    """Replace the Avro table at ``path`` with ``df``, Snappy-compressed, split into directories by ``partition_by``."""
+    spark = df.sparkSession
+    fmt = avro_format(spark)
+    partition_by = partition_by or []
+    cols = [c for c in df.columns if c not in partition_by] + partition_by
+    writer = df.select(*cols).write.format(fmt).mode("overwrite").option("compression", "snappy")
+    if fmt == "avro":
+        writer = writer.option("recordName", record_name)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+    else:
+        writer = writer.option("partitionBy", ",".join(partition_by)).option("recordName", record_name)
+    writer.save(path)
+
+
+def read_avro(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read the Avro table at ``path`` with ``schema``; partition columns come from the directory names."""
+    fmt = avro_format(spark)
+    return spark.read.format(fmt).schema(schema).load(path)

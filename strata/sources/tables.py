@@ -12,4 +12,6 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, qualified_name: str) -> DataFrame:
     """A catalog table by name (``db.table``), with its declared schema and partition columns."""
-    return spark.table(qualified_name)
+    from strata.catalog import scan_table as scan
+
+    return scan(spark, qualified_name)
