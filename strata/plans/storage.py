@@ -13,6 +13,7 @@ from strata import catalog, jobs
 from strata.catalog import Lake
 from strata.churn import CUSTOMERS, FEATURE_TABLE_NAME
 from strata.operators.conform import lowercase_columns, split_rejects
+from strata.plans import oracle_sql as _sql
 from strata.plans.common import curated_rows, raw_feed
 from strata.session import new_scratch_dir, unique_suffix
 from strata.sinks.files import export_csv, read_csv_export, write_documents
@@ -272,7 +273,6 @@ def declared_parquet_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect): what each stored table must hold when read back.
-from strata.plans import oracle_sql as _sql  # noqa: E402
 
 RAW_ROWS_SQL = "SELECT * FROM churn_feed"
 
