@@ -32,15 +32,19 @@ def split_fields(line: Column | str) -> Column:
 
 def field_value(token: Column) -> Column:
     """Value of one raw token: quotes removed, unquoted empty or ``\\N`` as NULL."""
-    quoted = token.rlike(r'^".*"$') & (F.length(token) >= 2)
+    quoted = token.startswith('"') & token.endswith('"') & (F.length(token) >= 2)
     return (
-        F.when(quoted, F.regexp_extract(token, r'(?s)^"(.*)"$', 1))
+        F.when(quoted, token.substr(F.lit(2), F.length(token) - 2))
         .when((token == F.lit("")) | (token == F.lit(NULL_TEXT)), F.lit(None).cast("string"))
         .otherwise(token)
     )
 
 
-def record_fields(line: Column | str, names: list[str]) -> list[Column]:
-    """Bind a line's fields by position to ``names``: missing trailing fields are NULL, extra ones dropped."""
-    tokens = split_fields(line)
+def record_fields(tokens: Column | str, names: list[str]) -> list[Column]:
+    """Bind split tokens (see :func:`split_fields`) by position to ``names``.
+
+    Missing trailing fields are NULL and extra ones dropped. Split each line once, in its own projection, and bind
+    from that column, so the split is not repeated per field.
+    """
+    tokens = _col(tokens)
     return [field_value(F.get(tokens, i)).alias(n) for i, n in enumerate(names)]

@@ -33,26 +33,31 @@ _FILE_LEDGER = T.StructType([T.StructField("file_name", T.StringType()), T.Struc
 def upsert_files(
     spark: SparkSession,
     records: DataFrame,
+    files: DataFrame,
     key: str,
     order: list[str],
     state_root: str,
     ledger_path: str,
 ) -> DataFrame:
-    """Merge the records of files not merged yet into the keyed state; return the state afterwards.
+    """Merge the records of the ``files`` (one ``file_name`` per row) not merged yet into the keyed state.
 
-    ``records`` carry a ``file_name`` column. Each merge writes a new state version (``<state_root>/v=<n>``) and then
-    records its files in the ledger under that version; reading uses the newest recorded version.
+    ``records`` carry a ``file_name`` column. The pending files are worked out on the small file list; the records
+    are read once, inside the merge. Each merge writes a new state version (``<state_root>/v=<n>``) and then
+    records its files in the ledger under that version; reading uses the newest recorded version. Returns the state.
     """
     ledger = read_ledger(spark, ledger_path, _FILE_LEDGER)
     current = ledger.agg(F.max("version")).first()[0]
-    pending = records.join(ledger.select("file_name").distinct(), "file_name", "left_anti")
+    pending = files.select("file_name").distinct().join(ledger.select("file_name"), "file_name", "left_anti")
+    pending = pending.cache()
     state = spark.read.parquet(f"{state_root}/v={current}") if current is not None else None
     if state is not None and pending.isEmpty():
+        pending.unpersist()
         return state
     version = (current or 0) + 1
-    merged = merge_latest(state, pending.select(*records.columns), key, order)
-    merged.write.mode("overwrite").parquet(f"{state_root}/v={version}")
-    _append_ledger(pending.select("file_name").distinct().withColumn("version", F.lit(version)), ledger_path)
+    incoming = records.join(pending, "file_name", "left_semi").select(*records.columns)
+    merge_latest(state, incoming, key, order).write.mode("overwrite").parquet(f"{state_root}/v={version}")
+    _append_ledger(pending.withColumn("version", F.lit(version)), ledger_path)
+    pending.unpersist()
     return spark.read.parquet(f"{state_root}/v={version}")
 
 

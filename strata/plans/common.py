@@ -15,7 +15,7 @@ RAW_TABLE = "churn_feed"
 
 def raw_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw layer: 21 all-string columns named as the delivery header."""
-    return load(spark, tables_dir, RAW_TABLE)
+    return load(spark, tables_dir, RAW_TABLE, spread_rows=True)
 
 
 def with_stored_partitions(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -18,7 +18,7 @@ SAMPLE_FIELDS = [("customerid", "customerid", T.StringType()), ("monthlycharges"
 
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load(spark, tables_dir, DOCUMENTS_TABLE)
+    return load(spark, tables_dir, DOCUMENTS_TABLE, spread_rows=True)
 
 
 def documents_as_features(spark: SparkSession, tables_dir: str) -> DataFrame:

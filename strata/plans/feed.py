@@ -20,7 +20,7 @@ UNTRACKED = {"customerID", "tenure", "TotalCharges"}
 
 
 def _lines(spark, tables_dir):
-    return load(spark, tables_dir, LINES_TABLE)
+    return load(spark, tables_dir, LINES_TABLE, spread_rows=True)
 
 
 def _files(spark, tables_dir):
@@ -59,10 +59,10 @@ def latest_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_scratch_dir(spark, "customers-latest")
     arrivals = feed.listed_files(files)
     midpoint = arrivals.agg(F.percentile_approx("first_delivered_at", 0.5)).first()[0]
-    early = arrivals.filter(F.col("first_delivered_at") <= F.lit(midpoint)).select("file_name")
-    upsert_files(spark, records.join(early, "file_name", "left_semi"), "customerID", RECORD_ORDER,
-                 f"{root}/state", f"{root}/ledger")
-    state = upsert_files(spark, records, "customerID", RECORD_ORDER, f"{root}/state", f"{root}/ledger")
+    early = arrivals.filter(F.col("first_delivered_at") <= F.lit(midpoint))
+    args = dict(key="customerID", order=RECORD_ORDER, state_root=f"{root}/state", ledger_path=f"{root}/ledger")
+    upsert_files(spark, records, early, **args)
+    state = upsert_files(spark, records, arrivals, **args)
     return state.select(*HEADER_NAMES, "extract_date", "file_name")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +12,20 @@ from strata.plans.common import feature_rows
 from strata.session import new_scratch_dir
 
 
-def _split(spark: SparkSession, tables_dir: str):
-    rows = m.eligible(feature_rows(spark, tables_dir))
+def _eligible_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible feature rows, kept in memory (spilling to disk) while the pipeline stages and the model pass over
+    them; a lost block is recomputed from its lineage."""
+    return m.eligible(feature_rows(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _split(rows: DataFrame):
     test = m.is_test_row(F.col("customerid"))
     return rows.filter(~test), rows.filter(test)
 
 
-def train_and_store(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, str]:
-    """Fit the model on the training rows and store it; return it with its path."""
-    train, _ = _split(spark, tables_dir)
+def train_and_store(spark: SparkSession, rows: DataFrame) -> tuple[PipelineModel, str]:
+    """Fit the model on the training rows of ``rows`` and store it; return it with its path."""
+    train, _ = _split(rows)
     model = m.fit(train)
     path = new_scratch_dir(spark, "churn-model")
     model.write().overwrite().save(path)
@@ -28,15 +34,20 @@ def train_and_store(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel
 
 def trained_model_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and test row counts and the test rows' area under the ROC curve."""
-    train, test = _split(spark, tables_dir)
-    _, path = train_and_store(spark, tables_dir)
+    rows = _eligible_rows(spark, tables_dir)
+    train, test = _split(rows)
+    _, path = train_and_store(spark, rows)
     auc = m.area_under_roc(m.score(PipelineModel.load(path), test))
-    counts = train.agg(F.count(F.lit(1)).alias("n")).first()[0], test.agg(F.count(F.lit(1)).alias("n")).first()[0]
-    return spark.createDataFrame([(counts[0], counts[1], auc)], "train_rows bigint, test_rows bigint, test_auc double")
+    counts = rows.agg(
+        F.count(F.when(~m.is_test_row(F.col("customerid")), F.lit(1))).alias("train"),
+        F.count(F.when(m.is_test_row(F.col("customerid")), F.lit(1))).alias("test"),
+    ).first()
+    rows.unpersist()
+    return spark.createDataFrame([(counts["train"], counts["test"], auc)], "train_rows bigint, test_rows bigint, test_auc double")
 
 
 def churn_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every eligible feature row with its churn risk from the model trained on the training rows."""
-    _, path = train_and_store(spark, tables_dir)
-    rows = m.eligible(feature_rows(spark, tables_dir))
+    rows = _eligible_rows(spark, tables_dir)
+    _, path = train_and_store(spark, rows)
     return m.score(PipelineModel.load(path), rows).select("customerid", "contract", "label", "score")

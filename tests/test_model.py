@@ -43,8 +43,8 @@ def test_identical_inputs_get_identical_scores(spark, sf0001):
     from strata.operators import model as m
     from strata.plans.common import feature_rows
 
-    trained, _ = model.train_and_store(spark, sf0001)
     rows = m.eligible(feature_rows(spark, sf0001))
+    trained, _ = model.train_and_store(spark, rows)
     scored = m.score(trained, rows.unionAll(rows))
     inputs = m.NUMERIC_INPUTS + [m.CATEGORY]
     spread = scored.groupBy(*inputs).agg(F.countDistinct("score").alias("n")).filter("n > 1")
