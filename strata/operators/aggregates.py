@@ -67,9 +67,13 @@ def approx_distinct(df: DataFrame, by: str, key: str, rsd: float = 0.01) -> Data
 
 
 def approx_quantiles(
-    df: DataFrame, by: str, value: str, probabilities: list[float], names: list[str], accuracy: int = 100_000
+    df: DataFrame, by: str, value: str, probabilities: list[float], names: list[str], accuracy: int = 10_000
 ) -> DataFrame:
-    """Per group: count of non-NULL, non-NaN values and their approximate quantiles (non-decreasing)."""
+    """Per group: count of non-NULL, non-NaN values and their approximate quantiles (non-decreasing).
+
+    The sketch's rank error is 1/``accuracy`` of each group's count; its memory per group and task grows with
+    ``accuracy``, not with the data.
+    """
     v = F.col(value)
     considered = F.when(~F.isnan(v), v)
     q = F.percentile_approx(considered, probabilities, accuracy)

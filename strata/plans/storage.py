@@ -126,19 +126,20 @@ def layer_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def multiset_difference(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
-    """Row counts of both sides and the rows left over on each after pairing equal rows (NULL equals NULL)."""
-    lc = left.groupBy(*columns).agg(F.count(F.lit(1)).alias("_l"))
-    rc = right.groupBy(*columns).agg(F.count(F.lit(1)).alias("_r"))
-    lc = lc.select(*[F.col(c).alias(f"l_{c}") for c in columns], "_l")
-    rc = rc.select(*[F.col(c).alias(f"r_{c}") for c in columns], "_r")
-    cond = [F.col(f"l_{c}").eqNullSafe(F.col(f"r_{c}")) for c in columns]
-    j = lc.join(rc, cond, "full_outer")
-    lcount, rcount = F.coalesce(F.col("_l"), F.lit(0)), F.coalesce(F.col("_r"), F.lit(0))
-    return j.agg(
-        F.sum(lcount).cast("bigint").alias("raw_rows"),
-        F.sum(rcount).cast("bigint").alias("landing_rows"),
-        F.sum(F.greatest(lcount - rcount, F.lit(0))).cast("bigint").alias("only_raw"),
-        F.sum(F.greatest(rcount - lcount, F.lit(0))).cast("bigint").alias("only_landing"),
+    """Row counts of both sides and the rows left over on each after pairing equal rows (NULL equals NULL).
+
+    Both sides are tagged and unioned, then grouped once by all columns: grouping treats NULLs as equal, and the
+    map-side combine collapses repeated rows before the single shuffle, with no join.
+    """
+    tagged = left.select(*columns, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+        right.select(*columns, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    )
+    per_row = tagged.groupBy(*columns).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    return per_row.agg(
+        F.sum("_l").cast("bigint").alias("raw_rows"),
+        F.sum("_r").cast("bigint").alias("landing_rows"),
+        F.sum(F.greatest(F.col("_l") - F.col("_r"), F.lit(0))).cast("bigint").alias("only_raw"),
+        F.sum(F.greatest(F.col("_r") - F.col("_l"), F.lit(0))).cast("bigint").alias("only_landing"),
     )
 
 
