@@ -9,14 +9,14 @@ Layout of a table written by the Python data source::
     <path>/_committed              JSON: live version, Spark schema, partition columns
     <path>/v-<id>/<col>=<value>/part-<task>-<uuid>.avro
 
-A write goes into a new version directory, and the commit on the driver switches ``_committed`` to it, so readers
-never see a half-written table and an overwrite replaces the whole table at once. Directories of older versions are
-left in place for the storage's own retention to remove.
+A write goes into a new version directory, and the commit on the driver switches ``_committed`` to it, listing the
+files that successful tasks reported; readers read exactly those files, so they never see a half-written table or a
+file left by a failed or repeated task attempt, and an overwrite replaces the whole table at once. Directories of
+older versions are left in place for the storage's own retention to remove.
 """
 
 from __future__ import annotations
 
-import io
 import json
 import os
 import struct
@@ -77,46 +77,6 @@ def _zigzag(n: int) -> bytes:
     return bytes(out)
 
 
-def _read_long(buf: io.BytesIO) -> int:
-    shift = result = 0
-    while True:
-        b = buf.read(1)[0]
-        result |= (b & 0x7F) << shift
-        if not b & 0x80:
-            break
-        shift += 7
-    return (result >> 1) ^ -(result & 1)
-
-
-def _encode_value(kind: str, v, out: bytearray) -> None:
-    if v is None:
-        out += _zigzag(1)
-        return
-    out += _zigzag(0)
-    if kind == "string":
-        data = v.encode("utf-8")
-        out += _zigzag(len(data))
-        out += data
-    elif kind in ("int", "long"):
-        out += _zigzag(int(v))
-    elif kind == "double":
-        out += struct.pack("<d", v)
-    elif kind == "boolean":
-        out.append(1 if v else 0)
-
-
-def _decode_value(kind: str, buf: io.BytesIO):
-    if kind == "string":
-        return buf.read(_read_long(buf)).decode("utf-8")
-    if kind in ("int", "long"):
-        return _read_long(buf)
-    if kind == "double":
-        return struct.unpack("<d", buf.read(8))[0]
-    if kind == "boolean":
-        return buf.read(1) != b"\x00"
-    raise ValueError(f"unsupported Avro type {kind}")
-
-
 def _snappy_compress(data: bytes) -> bytes:
     import pyarrow as pa
 
@@ -139,9 +99,38 @@ def _snappy_decompress(data: bytes) -> bytes:
     return pa.decompress(body, decompressed_size=size, codec="snappy", asbytes=True)
 
 
+# Zig-zag varints of 0..63 are one byte; lengths and union branches almost always are.
+_SMALL = [bytes([n << 1]) for n in range(64)]
+_NULL_BRANCH = _zigzag(1)
+_VALUE_BRANCH = _zigzag(0)
+
+
+def _encoder(kind: str):
+    if kind == "string":
+        def enc(v, out):
+            data = v.encode("utf-8")
+            n = len(data)
+            out.append(_SMALL[n] if n < 64 else _zigzag(n))
+            out.append(data)
+    elif kind in ("int", "long"):
+        def enc(v, out):
+            out.append(_zigzag(int(v)))
+    elif kind == "double":
+        pack = struct.Struct("<d").pack
+
+        def enc(v, out):
+            out.append(pack(v))
+    elif kind == "boolean":
+        def enc(v, out):
+            out.append(b"\x01" if v else b"\x00")
+    else:
+        raise ValueError(f"unsupported Avro type {kind}")
+    return enc
+
+
 def encode_container(schema_json: str, rows: list[tuple], codec: str = "snappy") -> bytes:
     """An Avro object container file holding ``rows`` (tuples in schema field order)."""
-    kinds = [f["type"][0] for f in json.loads(schema_json)["fields"]]
+    encoders = [_encoder(f["type"][0]) for f in json.loads(schema_json)["fields"]]
     sync = uuid.uuid4().bytes
     out = bytearray(_MAGIC)
     meta = {"avro.schema": schema_json.encode("utf-8"), "avro.codec": codec.encode("utf-8")}
@@ -150,59 +139,132 @@ def encode_container(schema_json: str, rows: list[tuple], codec: str = "snappy")
         kb = k.encode("utf-8")
         out += _zigzag(len(kb)) + kb + _zigzag(len(v)) + v
     out += _zigzag(0) + sync
+    pairs = list(enumerate(encoders))
     for start in range(0, len(rows), _BLOCK_ROWS):
         chunk = rows[start : start + _BLOCK_ROWS]
-        block = bytearray()
+        parts: list[bytes] = []
+        append = parts.append
         for row in chunk:
-            for kind, v in zip(kinds, row):
-                _encode_value(kind, v, block)
-        data = _snappy_compress(bytes(block)) if codec == "snappy" else bytes(block)
+            for i, enc in pairs:
+                v = row[i]
+                if v is None:
+                    append(_NULL_BRANCH)
+                else:
+                    append(_VALUE_BRANCH)
+                    enc(v, parts)
+        block = b"".join(parts)
+        data = _snappy_compress(block) if codec == "snappy" else block
         out += _zigzag(len(chunk)) + _zigzag(len(data)) + data + sync
     return bytes(out)
 
 
+def _varint(buf: bytes, pos: int) -> tuple[int, int]:
+    b = buf[pos]
+    if b < 0x80:
+        return (b >> 1) ^ -(b & 1), pos + 1
+    shift = result = 0
+    while True:
+        b = buf[pos]
+        pos += 1
+        result |= (b & 0x7F) << shift
+        if not b & 0x80:
+            return (result >> 1) ^ -(result & 1), pos
+        shift += 7
+
+
+def _decode_block(block: bytes, count: int, fields: list) -> list[tuple]:
+    unpack = struct.Struct("<d").unpack_from
+    # Per field: (byte of the null branch or -1, kind of the value branch). A union of a type and null has one-byte
+    # branch indexes: 0 for the first branch and 2 for the second.
+    plan = []
+    for branches in fields:
+        if len(branches) == 2 and "null" in branches:
+            value_kind = branches[1 - branches.index("null")]
+            plan.append((0 if branches[0] == "null" else 2, value_kind))
+        elif len(branches) == 1:
+            plan.append((-1, branches[0]))
+        else:
+            raise ValueError(f"unsupported Avro union {branches}")
+    rows = []
+    pos = 0
+    for _ in range(count):
+        row = []
+        append = row.append
+        for null_byte, kind in plan:
+            if null_byte >= 0:
+                b = block[pos]
+                pos += 1
+                if b == null_byte:
+                    append(None)
+                    continue
+            if kind == "string":
+                n = block[pos]
+                if n < 0x80:
+                    n >>= 1
+                    pos += 1
+                else:
+                    n, pos = _varint(block, pos)
+                append(block[pos : pos + n].decode("utf-8"))
+                pos += n
+            elif kind in ("int", "long"):
+                v, pos = _varint(block, pos)
+                append(v)
+            elif kind == "double":
+                append(unpack(block, pos)[0])
+                pos += 8
+            elif kind == "boolean":
+                append(block[pos] != 0)
+                pos += 1
+            elif kind == "null":
+                append(None)
+            else:
+                raise ValueError(f"unsupported Avro type {kind}")
+        rows.append(tuple(row))
+    return rows
+
+
 def decode_container(data: bytes):
     """Field names and row tuples of an Avro object container file with flat nullable fields."""
-    buf = io.BytesIO(data)
-    if buf.read(4) != _MAGIC:
+    if data[:4] != _MAGIC:
         raise ValueError("not an Avro object container file")
+    pos = 4
     meta = {}
     while True:
-        n = _read_long(buf)
+        n, pos = _varint(data, pos)
         if n == 0:
             break
         if n < 0:
-            _read_long(buf)
+            _, pos = _varint(data, pos)
             n = -n
         for _ in range(n):
-            k = buf.read(_read_long(buf)).decode("utf-8")
-            meta[k] = buf.read(_read_long(buf))
-    sync = buf.read(16)
+            klen, pos = _varint(data, pos)
+            k = data[pos : pos + klen].decode("utf-8")
+            pos += klen
+            vlen, pos = _varint(data, pos)
+            meta[k] = data[pos : pos + vlen]
+            pos += vlen
+    sync = data[pos : pos + 16]
+    pos += 16
     schema = json.loads(meta["avro.schema"].decode("utf-8"))
     codec = meta.get("avro.codec", b"null").decode("utf-8")
-    fields = []
+    fields, names = [], []
     for f in schema["fields"]:
-        branches = f["type"] if isinstance(f["type"], list) else [f["type"]]
-        fields.append((f["name"], branches))
-    names = [f[0] for f in fields]
+        names.append(f["name"])
+        fields.append(f["type"] if isinstance(f["type"], list) else [f["type"]])
     rows = []
-    while buf.tell() < len(data):
-        count = _read_long(buf)
-        size = _read_long(buf)
-        block = buf.read(size)
-        if buf.read(16) != sync:
+    while pos < len(data):
+        count, pos = _varint(data, pos)
+        size, pos = _varint(data, pos)
+        block = data[pos : pos + size]
+        pos += size
+        if data[pos : pos + 16] != sync:
             raise ValueError("Avro sync marker mismatch")
+        pos += 16
         if codec == "snappy":
             block = _snappy_decompress(block)
         elif codec == "deflate":
             block = zlib.decompress(block, -15)
-        b = io.BytesIO(block)
-        for _ in range(count):
-            row = []
-            for _name, branches in fields:
-                kind = branches[_read_long(b)] if len(branches) > 1 else branches[0]
-                row.append(None if kind == "null" else _decode_value(kind, b))
-            rows.append(tuple(row))
+        rows.extend(_decode_block(block, count, fields))
     return names, rows
 
 
@@ -312,22 +374,15 @@ class _AvroReader(DataSourceReader):
         pointer = read_pointer(self.path)
         if pointer is None:
             return []
-        from pyarrow import fs
-
-        filesystem, base = _filesystem(self.path)
-        root = f"{base}/{pointer['version']}"
-        infos = filesystem.get_file_info(fs.FileSelector(root, recursive=True, allow_not_found=True))
+        _, base = _filesystem(self.path)
         out = []
-        for info in sorted(infos, key=lambda i: i.path):
-            if info.type != fs.FileType.File or not info.base_name.endswith(".avro"):
-                continue
-            rel = info.path[len(root) :].strip("/").split("/")[:-1]
+        for rel in sorted(pointer["files"]):
             values = {}
-            for seg in rel:
+            for seg in rel.split("/")[1:-1]:
                 if "=" in seg:
                     k, v = seg.split("=", 1)
                     values[k] = unescape_partition_value(v)
-            out.append(_FilePartition(info.path, values))
+            out.append(_FilePartition(f"{base}/{rel}", values))
         return out
 
     def read(self, partition: _FilePartition):
@@ -335,13 +390,23 @@ class _AvroReader(DataSourceReader):
         with filesystem.open_input_stream(partition.file) as f:
             names, rows = decode_container(f.read())
         index = {n: i for i, n in enumerate(names)}
-        fields = self.schema.fields
+        # Per output column: a constant from the partition path, or a position in the file's records and whether
+        # the value needs converting to the requested type (strings read as strings need none).
+        plan = []
+        for fl in self.schema.fields:
+            if fl.name in partition.partition_values:
+                plan.append((None, _cast_value(fl.dataType, partition.partition_values[fl.name]), None))
+            elif fl.name in index:
+                caster = None if isinstance(fl.dataType, T.StringType) else fl.dataType
+                plan.append((index[fl.name], None, caster))
+            else:
+                plan.append((None, None, None))
+        if all(i is not None and c is None for i, _, c in plan) and [i for i, _, _ in plan] == list(range(len(names))):
+            yield from rows
+            return
         for row in rows:
             yield tuple(
-                _cast_value(fl.dataType, partition.partition_values.get(fl.name))
-                if fl.name in partition.partition_values
-                else (_cast_value(fl.dataType, row[index[fl.name]]) if fl.name in index else None)
-                for fl in fields
+                const if i is None else (row[i] if c is None else _cast_value(c, row[i])) for i, const, c in plan
             )
 
 
@@ -378,13 +443,19 @@ class _AvroWriter(DataSourceWriter):
             target = f"{folder}/part-{task}-{uuid.uuid4().hex[:12]}.avro"
             with filesystem.open_output_stream(target) as f:
                 f.write(encode_container(schema_json, rows))
-            written.append(target)
+            written.append(target[len(base) + 1 :])
         return _WrittenFiles(written)
 
     def commit(self, messages):
         filesystem, base = _filesystem(self.path)
         filesystem.create_dir(f"{base}/{self.version}", recursive=True)
-        pointer = {"version": self.version, "schema": self.schema.json(), "partitionBy": self.partition_by}
+        # Only files reported by successful tasks belong to the table; files of failed or duplicate attempts in the
+        # version directory are never read.
+        files = [f for m in messages if isinstance(m, _WrittenFiles) for f in m.files]
+        if not self.overwrite:
+            files = list((read_pointer(self.path) or {}).get("files", [])) + files
+        pointer = {"version": self.version, "schema": self.schema.json(), "partitionBy": self.partition_by,
+                   "files": files}
         pointer["schema"] = T.StructType.fromJson(json.loads(pointer["schema"])).simpleString()[len("struct<") : -1]
         tmp = f"{base}/{POINTER}.{uuid.uuid4().hex[:8]}"
         with filesystem.open_output_stream(tmp) as f:
