@@ -10,6 +10,7 @@ only the partitions present in their input.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,7 @@ from strata.spec import SPARK_TYPES, TableSpec
 RAW, LANDING, CURATED, FEATURES = "raw", "landing", "curated", "features"
 
 
-def log(message: str) -> None:
-    print(f"[strata] {message}")
+log = logging.getLogger("strata.jobs")
 
 
 # -- raw -----------------------------------------------------------------------------------------------------------
@@ -189,7 +189,7 @@ def load_documents(spark: SparkSession, rows: DataFrame, collection: str, fmt: s
     written = write_counted(rows, lambda df: write_documents(df, collection, fmt, options))
     stored = read_documents(spark, collection, rows.schema, fmt, options).count()
     result = Reconciliation(written, stored)
-    log(f"documents: {written} rows written, {stored} in the collection, match={result.counts_match}")
+    log.info("documents: %d rows written, %d in the collection, counts match: %s", written, stored, result.counts_match)
     return result
 
 

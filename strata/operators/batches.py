@@ -23,11 +23,3 @@ def last_load_per_partition(batches: DataFrame, partition: str, order: list[str]
     cond = [F.col("_part").eqNullSafe(F.col("_wpart"))] + [F.col(c) == F.col(f"_w_{c}") for c in order]
     joined = rows.join(winners, cond)
     return joined.select(*[F.col(c) for c in columns if c != partition], F.col("_part").alias(partition))
-
-
-def batch_order(batches: DataFrame, order: list[str], batch_key: str) -> DataFrame:
-    """Distinct batches with their position in load order (1-based)."""
-    from pyspark.sql import Window
-
-    distinct = batches.select(batch_key, *[c for c in order if c != batch_key]).dropDuplicates([batch_key])
-    return distinct.withColumn("load_seq", F.row_number().over(Window.orderBy(*order)))

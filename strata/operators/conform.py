@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.casts import cast_int, cast_to, fill_blank
+from strata.functions.casts import cast_to, fill_blank
 from strata.spec import TableSpec
 
 
@@ -88,7 +88,7 @@ def rejection_reason(spec: TableSpec) -> Column:
         if c.min_value is None:
             continue
         text = F.col(c.target_name)
-        value = cast_to(text, c.curated_type) if c.curated_type != "int" else cast_int(text)
+        value = cast_to(text, c.curated_type)
         add(text.isNull(), f"{c.target_name}_missing")
         add(value.isNull(), f"{c.target_name}_unparseable")
         add(value < F.lit(c.min_value), f"{c.target_name}_negative" if c.min_value == 0 else f"{c.target_name}_below_min")

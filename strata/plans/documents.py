@@ -49,7 +49,7 @@ def document_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total documents, churned documents (label is the number 1) and one sample document, in one pass."""
     docs = _docs(spark, tables_dir)
     doc = parse_body("body")
-    sample = F.struct(*[get_typed(doc, f, "bigint" if isinstance(t, T.LongType) else {T.StringType: "string", T.DoubleType: "double"}[type(t)]).cast(t).alias(n) for n, f, t in SAMPLE_FIELDS])
+    sample = F.struct(*[get_typed(doc, f, t.simpleString()).cast(t).alias(n) for n, f, t in SAMPLE_FIELDS])
     agg = docs.agg(
         F.count(F.lit(1)).alias("total_documents"),
         F.count(F.when(is_number_equal(doc, "label", 1), F.lit(1))).alias("churned_documents"),

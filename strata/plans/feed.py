@@ -183,3 +183,22 @@ SELECT "customerID", CAST(version AS INTEGER) AS version, extract_date AS valid_
        valid_to IS NULL AS is_current, {_TRACKED_COLS}
 FROM starts
 """
+
+
+def delivery_delays_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late each sender system delivers relative to its extract days."""
+    return feed.delivery_delays(_files(spark, tables_dir))
+
+
+DELIVERY_DELAYS_SQL = """
+WITH d AS (
+  SELECT DISTINCT file_name, delivered_at, extract_date, sender_system FROM feed_files
+), h AS (
+  SELECT sender_system,
+         (epoch_us(delivered_at) - epoch_us(CAST(extract_date + INTERVAL 1 DAY AS TIMESTAMP))) / 3600000000.0 AS delay
+  FROM d
+)
+SELECT sender_system, count(*) AS deliveries, count(*) FILTER (WHERE delay > 48.0) AS late_deliveries,
+       max(delay) AS max_delay_hours
+FROM h GROUP BY sender_system
+"""

@@ -174,3 +174,12 @@ CHURN_RATE_BY_TENURE_BAND_SQL = (
     "avg(monthlycharges) FILTER (WHERE NOT isnan(monthlycharges)) AS avg_monthlycharges "
     f"FROM ({FEATURE_ROWS_SQL}) GROUP BY 1"
 )
+
+QUARANTINE_SUMMARY_SQL = (
+    "SELECT reason, contract, count(*) AS rows FROM ("
+    "SELECT Contract AS contract, CASE WHEN customerID IS NULL THEN 'customerid_null' "
+    "WHEN tenure IS NULL THEN 'tenure_missing' "
+    f"WHEN {sql_cast_int('tenure')} IS NULL THEN 'tenure_unparseable' "
+    f"WHEN {sql_cast_int('tenure')} < 0 THEN 'tenure_negative' END AS reason FROM churn_feed"
+    ") WHERE reason IS NOT NULL GROUP BY reason, contract"
+)

@@ -146,3 +146,12 @@ def approx_charge_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def heavy_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heavy_keys(raw_feed(spark, tables_dir), "customerID", min_share=0.01)
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected subscriber rows per rule and contract value: how much each delivery problem costs."""
+    from strata.jobs import landing_rows
+    from strata.operators.conform import split_rejects
+
+    _, rejected = split_rejects(landing_rows(raw_feed(spark, tables_dir), CUSTOMERS), CUSTOMERS)
+    return rejected.groupBy("reason", "contract").agg(F.count(F.lit(1)).alias("rows"))

@@ -38,3 +38,20 @@ def test_one_churned_document_is_a_churned_one(spark, sf001):
     assert len(rows) == 1
     projected = {tuple(r) for r in d.projected_documents(spark, sf001).collect()}
     assert tuple(rows[0]) in projected
+
+
+def test_delivery_delays_by_sender(spark, sf001):
+    from tests.conftest import duck_rows, normalized
+
+    got = normalized(
+        [(r["sender_system"], r["deliveries"], r["late_deliveries"], r["max_delay_hours"])
+         for r in f.delivery_delays_by_sender(spark, sf001).collect()]
+    )
+    assert got == normalized(duck_rows(f.DELIVERY_DELAYS_SQL, sf001))
+
+
+def test_quarantine_summary(spark, sf001):
+    from strata.plans import oracle_sql
+    from strata.plans import subscribers
+
+    assert_same_rows(subscribers.quarantine_summary(spark, sf001), oracle_sql.QUARANTINE_SUMMARY_SQL, sf001)
