@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import shared_root
+
 
 def latest_per_key(records: DataFrame, key: str, order: list[str]) -> DataFrame:
     """One row per non-NULL key: the record that is last in ``order``.
@@ -49,6 +51,10 @@ def versions(records: DataFrame, key: str, unit: str, unit_date: str, seq: str,
     )
     in_unit = Window.partitionBy("_k", "_u").orderBy("_s")
     recs = recs.withColumn("_prev", F.lag("_t").over(in_unit)).withColumn("_first", F.row_number().over(in_unit) == 1)
+    # Several branches below read the records; materialise them once in the shared checkpoint folder instead of
+    # re-deriving (re-parsing) them per branch, which also cuts the lineage a lost executor would replay.
+    shared_root(records.sparkSession)
+    recs = recs.checkpoint(eager=True)
 
     units = recs.groupBy("_k", "_u", "_d").agg(
         F.min_by("_t", "_s").alias("_first_t"), F.max_by("_t", "_s").alias("_last_t")
