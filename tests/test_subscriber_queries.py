@@ -90,3 +90,14 @@ def test_heavy_customer_ids_against_exact_shares(spark, sf001):
     assert {k for k, v in shares.items() if v >= 0.01} <= set(got)
     assert all(shares[k] >= 0.005 and abs(v - shares[k]) <= 0.01 * shares[k] for k, v in got.items())
     assert "KA-HOUSE-0001" in got
+
+
+def test_kept_and_rejected_rows_add_up_to_the_input(spark, odd_dir):
+    from strata.churn import CUSTOMERS
+    from strata.jobs import landing_rows
+    from strata.operators.conform import split_rejects
+
+    raw = spark.read.parquet(f"{odd_dir}/churn_feed.parquet")
+    kept, rejected = split_rejects(landing_rows(raw, CUSTOMERS), CUSTOMERS)
+    assert kept.count() + rejected.count() == raw.count()
+    assert kept.count() == s.validated(spark, odd_dir).count()
