@@ -192,12 +192,10 @@ def declare_avro_table(
     # A catalog table backed by a Python data source keeps neither options, location nor properties, so such a
     # table's files live at a fixed place beside its managed location (see avro_data_location), and the committed
     # pointer there records its schema and partition columns. Declaring commits an empty table if none is there.
-    from strata.sources.avro import read_pointer, write_avro
+    from strata.sources.avro import commit_empty
 
-    data = avro_data_location(spark, table, location)
-    if read_pointer(data) is None:
-        typed = T.StructType([T.StructField(n, T.StringType() if n in partition_by else schema[n].dataType) for n, _ in fields])
-        write_avro(spark.createDataFrame([], typed), data, partition_by, record_name)
+    typed = T.StructType([T.StructField(n, T.StringType() if n in partition_by else schema[n].dataType) for n, _ in fields])
+    commit_empty(avro_data_location(spark, table, location), typed, partition_by)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(table)} ({_columns_clause(fields)}) USING {fmt}")
 
 

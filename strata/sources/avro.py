@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import (
     DataSource,
+    DataSourceArrowWriter,
     DataSourceReader,
     DataSourceWriter,
     InputPartition,
@@ -41,6 +42,27 @@ DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MAGIC = b"Obj\x01"
 _BLOCK_ROWS = 4096
 
+# Spark type -> Arrow type of a column handed to Spark.
+_ARROW_TYPE_NAMES = {
+    T.StringType: "string",
+    T.IntegerType: "int32",
+    T.LongType: "int64",
+    T.DoubleType: "float64",
+    T.BooleanType: "bool_",
+}
+
+
+class _ArrowTypes(dict):
+    def __missing__(self, key):
+        import pyarrow as pa
+
+        value = getattr(pa, _ARROW_TYPE_NAMES[key])()
+        self[key] = value
+        return value
+
+
+_ARROW_TYPES = _ArrowTypes()
+
 # Spark type -> Avro primitive type of a flat record field.
 _AVRO_TYPES = {
     T.StringType: "string",
@@ -386,31 +408,31 @@ class _AvroReader(DataSourceReader):
         return out
 
     def read(self, partition: _FilePartition):
+        import pyarrow as pa
+
         filesystem, _ = _filesystem(self.path)
         with filesystem.open_input_stream(partition.file) as f:
             names, rows = decode_container(f.read())
         index = {n: i for i, n in enumerate(names)}
-        # Per output column: a constant from the partition path, or a position in the file's records and whether
-        # the value needs converting to the requested type (strings read as strings need none).
-        plan = []
+        columns = list(zip(*rows)) if rows else [()] * len(names)
+        arrays = []
         for fl in self.schema.fields:
+            arrow_type = _ARROW_TYPES[type(fl.dataType)]
             if fl.name in partition.partition_values:
-                plan.append((None, _cast_value(fl.dataType, partition.partition_values[fl.name]), None))
+                value = _cast_value(fl.dataType, partition.partition_values[fl.name])
+                arrays.append(pa.array([value] * len(rows), type=arrow_type))
             elif fl.name in index:
-                caster = None if isinstance(fl.dataType, T.StringType) else fl.dataType
-                plan.append((index[fl.name], None, caster))
+                values = columns[index[fl.name]]
+                if not isinstance(fl.dataType, T.StringType):
+                    values = [_cast_value(fl.dataType, v) for v in values]
+                arrays.append(pa.array(values, type=arrow_type))
             else:
-                plan.append((None, None, None))
-        if all(i is not None and c is None for i, _, c in plan) and [i for i, _, _ in plan] == list(range(len(names))):
-            yield from rows
-            return
-        for row in rows:
-            yield tuple(
-                const if i is None else (row[i] if c is None else _cast_value(c, row[i])) for i, const, c in plan
-            )
+                arrays.append(pa.nulls(len(rows), type=arrow_type))
+        for start in range(0, max(len(rows), 1), 65536):
+            yield pa.RecordBatch.from_arrays([a.slice(start, 65536) for a in arrays], names=self.schema.names)
 
 
-class _AvroWriter(DataSourceWriter):
+class _AvroWriter(DataSourceArrowWriter):
     def __init__(self, path, schema, partition_by, record_name, overwrite):
         self.path = path
         self.schema = schema
@@ -425,13 +447,16 @@ class _AvroWriter(DataSourceWriter):
 
         data_fields = [f for f in self.schema.fields if f.name not in self.partition_by]
         schema_json = avro_schema_json(T.StructType(data_fields), self.record_name)
-        names = self.schema.names
-        data_idx = [names.index(f.name) for f in data_fields]
-        part_idx = [names.index(p) for p in self.partition_by]
         groups: dict[tuple, list] = {}
-        for row in iterator:
-            values = tuple(row)
-            groups.setdefault(tuple(values[i] for i in part_idx), []).append(tuple(values[i] for i in data_idx))
+        for batch in iterator:
+            cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
+            data = list(zip(*[cols[f.name] for f in data_fields])) if data_fields else [()] * batch.num_rows
+            if self.partition_by:
+                keys = list(zip(*[cols[p] for p in self.partition_by]))
+                for key, row in zip(keys, data):
+                    groups.setdefault(key, []).append(row)
+            else:
+                groups.setdefault((), []).extend(data)
         ctx = TaskContext.get()
         task = f"{ctx.partitionId():05d}" if ctx else "00000"
         filesystem, base = _filesystem(self.path)
@@ -509,6 +534,19 @@ def write_avro(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.save(path)
 
 
+def commit_empty(path: str, schema: T.StructType, partition_by: list[str]) -> None:
+    """Commit an empty table at ``path`` (a pointer with schema and partitioning, no files) if none is there."""
+    if read_pointer(path) is not None:
+        return
+    filesystem, base = _filesystem(path)
+    version = f"v-{uuid.uuid4().hex[:16]}"
+    filesystem.create_dir(f"{base}/{version}", recursive=True)
+    pointer = {"version": version, "schema": schema.simpleString()[len("struct<") : -1], "partitionBy": partition_by,
+               "files": []}
+    with filesystem.open_output_stream(f"{base}/{POINTER}") as f:
+        f.write(json.dumps(pointer).encode("utf-8"))
+
+
 def read_avro(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read the Avro table at ``path`` with ``schema``; partition columns come from the directory names."""
     fmt = avro_format(spark)
