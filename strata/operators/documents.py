@@ -32,12 +32,14 @@ def project_fields(
     A missing field, a JSON null or a value of another JSON type is NULL; a JSON integer in a double column is that
     double. With ``digits_text`` an integer column also accepts a JSON string of an optional sign and digits.
     """
-    doc = parse_body(body)
     keep = keep or []
+    # Parse each body once, in its own projection, and read every field from the parsed value.
+    parsed = df.select(*[F.col(k) for k in keep], parse_body(body).alias("_doc"))
+    doc = F.col("_doc")
     cols = [F.col(k) for k in keep] + [
         get_typed(doc, field, _type_name(dt), digits_text).cast(dt).alias(out) for out, field, dt in fields
     ]
-    return df.select(cols)
+    return parsed.select(cols)
 
 
 def fields_of(schema: T.StructType) -> list[tuple[str, str, T.DataType]]:

@@ -47,8 +47,8 @@ def one_churned_document(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total documents, churned documents (label is the number 1) and one sample document, in one pass."""
-    docs = _docs(spark, tables_dir)
-    doc = parse_body("body")
+    docs = _docs(spark, tables_dir).select("doc_id", parse_body("body").alias("_doc"))
+    doc = F.col("_doc")
     sample = F.struct(*[get_typed(doc, f, t.simpleString()).cast(t).alias(n) for n, f, t in SAMPLE_FIELDS])
     agg = docs.agg(
         F.count(F.lit(1)).alias("total_documents"),
