@@ -30,14 +30,17 @@ TEXT_TABLE_OPTIONS = {
 
 
 def quote_ident(name: str) -> str:
+    """A backquoted SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def quote_name(qualified: str) -> str:
+    """A backquoted, possibly qualified, table name."""
     return ".".join(quote_ident(p) for p in qualified.split("."))
 
 
 def quote_str(text: str) -> str:
+    """A single-quoted SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -112,6 +115,7 @@ def recover_partitions(spark: SparkSession, table: str) -> None:
 
 
 def is_partitioned(spark: SparkSession, table: str) -> bool:
+    """Whether the catalog table has partition columns."""
     return any(c.isPartition for c in spark.catalog.listColumns(table))
 
 

@@ -22,6 +22,7 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_trailing_cr(line: Column | str) -> Column:
+    """The text without one trailing carriage return."""
     return F.regexp_replace(_col(line), r"\r$", "")
 
 

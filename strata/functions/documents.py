@@ -40,6 +40,7 @@ def json_kind(value: Column) -> Column:
 
 
 def get_string(doc: Column, name: str) -> Column:
+    """A JSON string field as a string."""
     v = _field(doc, name)
     return F.when(json_kind(v) == "string", F.try_variant_get(v, "$", "string"))
 
@@ -62,6 +63,7 @@ def get_double(doc: Column, name: str) -> Column:
 
 
 def get_typed(doc: Column, name: str, type_name: str, digits_text: bool = False) -> Column:
+    """A field read as ``type_name`` (string, int, bigint or double)."""
     if type_name == "string":
         return get_string(doc, name)
     if type_name == "double":

@@ -17,6 +17,7 @@ from strata.operators.history import merge_latest
 
 
 def read_ledger(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The ledger at ``path``, or an empty one if nothing was applied yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:

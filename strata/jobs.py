@@ -26,7 +26,7 @@ from strata.operators.features import project_features
 from strata.operators.preview import preview
 from strata.sinks.files import export_csv, read_csv_export, write_counted, write_documents
 from strata.sinks.tables import overwrite_partitions, replace_rows, replace_table
-from strata.sources.avro import read_avro, write_avro
+from strata.sources.avro import write_avro
 from strata.sources.delimited import read_csv_inferred, read_delimited
 from strata.sources.documents import read_documents
 from strata.spec import SPARK_TYPES, TableSpec
@@ -70,6 +70,7 @@ def landing_schema(spec: TableSpec, declared_types: bool) -> T.StructType:
 
 
 def declared_landing_schema(spec: TableSpec) -> T.StructType:
+    """Landing columns with the declared Avro types applied."""
     return landing_schema(spec, True)
 
 
@@ -110,13 +111,10 @@ def promote_landing(
 
 
 def scan_landing(spark: SparkSession, lake: Lake, spec: TableSpec = CUSTOMERS) -> DataFrame:
+    """The landing table scanned by name."""
     return catalog.scan_table(spark, lake.table(LANDING, spec.name))
 
 
-def read_landing_files(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
-    return read_avro(spark, location, schema)
-
-
 # -- curated -------------------------------------------------------------------------------------------------------
 
 
@@ -131,10 +129,15 @@ def promote_curated(spark: SparkSession, lake: Lake, spec: TableSpec = CUSTOMERS
     return spark.table(table)
 
 
-def promote_curated_with_quarantine(spark: SparkSession, lake: Lake, spec: TableSpec = CUSTOMERS) -> tuple[DataFrame, DataFrame]:
-    """As :func:`promote_curated`, and store the rejected landing rows, tagged with a reason, in a quarantine table."""
+def store_curated_with_quarantine(
+    spark: SparkSession, lake: Lake, landing: DataFrame, spec: TableSpec = CUSTOMERS
+) -> tuple[DataFrame, DataFrame]:
+    """Replace the curated table with the valid rows of ``landing`` and a quarantine table with the others.
+
+    Each rejected row keeps its landing text and carries the first rule it breaks; kept plus rejected rows equal the
+    input. Returns both tables read back.
+    """
     catalog.ensure_layer(spark, lake, CURATED)
-    landing = catalog.scan_table(spark, lake.table(LANDING, spec.name))
     kept, rejected = split_rejects(landing, spec)
     table, quarantine = lake.table(CURATED, spec.name), lake.table(CURATED, f"{spec.name}_quarantine")
     replace_table(kept, table, lake.table_location(CURATED, spec.name), "parquet", spec.partition_names)
@@ -142,6 +145,11 @@ def promote_curated_with_quarantine(spark: SparkSession, lake: Lake, spec: Table
     return spark.table(table), spark.table(quarantine)
 
 
+def promote_curated_with_quarantine(spark: SparkSession, lake: Lake, spec: TableSpec = CUSTOMERS) -> tuple[DataFrame, DataFrame]:
+    """As :func:`promote_curated`, also storing the rejected landing rows, tagged with a reason, in a quarantine table."""
+    return store_curated_with_quarantine(spark, lake, catalog.scan_table(spark, lake.table(LANDING, spec.name)), spec)
+
+
 # -- features ------------------------------------------------------------------------------------------------------
 
 

@@ -43,6 +43,7 @@ def project_fields(
 
 
 def fields_of(schema: T.StructType) -> list[tuple[str, str, T.DataType]]:
+    """(output name, field name, type) for every field of a schema."""
     return [(f.name, f.name, f.dataType) for f in schema.fields]
 
 
@@ -56,6 +57,7 @@ def count_where_number(df: DataFrame, field: str, value: int, body: str = "body"
 
 
 def filter_number(df: DataFrame, field: str, value: int, body: str = "body") -> DataFrame:
+    """Documents whose ``field`` is the JSON number ``value``."""
     return df.filter(is_number_equal(parse_body(body), field, value))
 
 

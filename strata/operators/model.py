@@ -32,11 +32,13 @@ def is_test_row(customerid: Column) -> Column:
 
 
 def model_inputs(df: DataFrame) -> DataFrame:
+    """Numeric inputs clipped to a bounded range and the category with NULL as its own value."""
     clipped = [F.greatest(F.least(F.col(c).cast("double"), F.lit(CLIP)), F.lit(-CLIP)).alias(f"_x_{c}") for c in NUMERIC_INPUTS]
     return df.select("*", *clipped, F.coalesce(F.col(CATEGORY), F.lit("\u0000null")).alias("_category"))
 
 
 def churn_pipeline() -> Pipeline:
+    """Category index and one-hot encoding, feature assembly and a logistic regression on the label."""
     indexer = StringIndexer(inputCol="_category", outputCol="_category_idx", handleInvalid="keep",
                             stringOrderType="alphabetAsc")
     encoder = OneHotEncoder(inputCols=["_category_idx"], outputCols=["_category_vec"], handleInvalid="keep")
@@ -46,6 +48,7 @@ def churn_pipeline() -> Pipeline:
 
 
 def fit(train_rows: DataFrame) -> PipelineModel:
+    """Fit the churn pipeline on training rows."""
     return churn_pipeline().fit(model_inputs(train_rows).withColumn(LABEL, F.col(LABEL).cast("double")))
 
 

@@ -65,6 +65,7 @@ def document_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inferred_document_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level fields of the document dump with how many documents have them and their JSON types."""
     return document_schema(_docs(spark, tables_dir))
 
 

@@ -28,6 +28,7 @@ def _files(spark, tables_dir):
 
 
 def header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delivery file's header line checked against the expected column names."""
     return feed.check_headers(_lines(spark, tables_dir), HEADER_NAMES)
 
 
@@ -39,10 +40,12 @@ def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest against received files: missing and unlisted files, declared against parsed record counts."""
     return feed.reconcile_manifest(_files(spark, tables_dir), _lines(spark, tables_dir))
 
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files delivered more than once under the same name, with first and last arrival."""
     return feed.redeliveries(_files(spark, tables_dir))
 
 

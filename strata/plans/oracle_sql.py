@@ -12,6 +12,7 @@ def _strip(x: str) -> str:
 
 
 def sql_cast_int(x: str) -> str:
+    """The lenient integer cast of a SQL expression, in DuckDB SQL."""
     s = _strip(x)
     return (
         f"(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]*)') "
@@ -20,6 +21,7 @@ def sql_cast_int(x: str) -> str:
 
 
 def sql_cast_double(x: str) -> str:
+    """The double cast of a SQL expression, in DuckDB SQL."""
     s = _strip(x)
     return (
         f"(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?') "
@@ -31,6 +33,7 @@ def sql_cast_double(x: str) -> str:
 
 
 def sql_fill_blank(x: str) -> str:
+    """Blank filling of a SQL expression with '0', in DuckDB SQL."""
     return f"(CASE WHEN regexp_full_match({x}, '[ \\t\\r\\n\\x0B\\f]*') THEN '0' ELSE {x} END)"
 
 

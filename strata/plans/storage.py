@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strata import catalog, jobs
 from strata.catalog import Lake
 from strata.churn import CUSTOMERS, FEATURE_TABLE_NAME
-from strata.operators.conform import lowercase_columns, split_rejects
+from strata.operators.conform import lowercase_columns
 from strata.plans import oracle_sql as _sql
 from strata.plans.common import curated_rows, raw_feed
 from strata.session import new_scratch_dir, unique_suffix
@@ -28,6 +28,7 @@ LOAD_ORDER = ["loaded_at", "batch_id"]
 
 
 def new_lake(spark: SparkSession) -> Lake:
+    """A lake in a new folder under the shared root, with database names no other call uses."""
     return Lake(new_scratch_dir(spark, "lake"), f"lake_{unique_suffix()}")
 
 
@@ -99,6 +100,7 @@ def partitioned_avro_round_trip(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def promoted_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing table after promoting the raw subscriber table: lower-case names, contract last, Snappy Avro by contract."""
     lake = lake_through(spark, tables_dir, jobs.LANDING)
     return jobs.scan_landing(spark, lake)
 
@@ -157,6 +159,7 @@ def parquet_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def promoted_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated table after the raw, landing and curated stages: typed, blank-filled and validated rows."""
     lake = lake_through(spark, tables_dir, jobs.CURATED)
     return spark.table(lake.table(jobs.CURATED, CUSTOMERS.name))
 
@@ -168,21 +171,16 @@ def scanned_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected subscriber rows with the first rule each breaks; kept rows go to the curated table."""
-    lake = new_lake(spark)
-    catalog.ensure_layer(spark, lake, jobs.CURATED)
     landing = jobs.landing_rows(raw_feed(spark, tables_dir), CUSTOMERS)
-    kept, rejected = split_rejects(landing, CUSTOMERS)
-    replace_table(kept, lake.table(jobs.CURATED, CUSTOMERS.name), lake.table_location(jobs.CURATED, CUSTOMERS.name),
-                  "parquet", CUSTOMERS.partition_names)
-    quarantine = lake.table(jobs.CURATED, f"{CUSTOMERS.name}_quarantine")
-    replace_table(rejected, quarantine, lake.table_location(jobs.CURATED, f"{CUSTOMERS.name}_quarantine"), "parquet")
-    return spark.table(quarantine)
+    _, quarantine = jobs.store_curated_with_quarantine(spark, new_lake(spark), landing)
+    return quarantine
 
 
 # -- features and publishing -----------------------------------------------------------------------------------------
 
 
 def built_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table after every stage up to features, read back by name."""
     lake = lake_through(spark, tables_dir, jobs.FEATURES)
     return spark.table(lake.table(jobs.FEATURES, FEATURE_TABLE_NAME))
 
@@ -243,6 +241,7 @@ def first_then_last_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def declared_text_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared columns of the raw text table built from the column-spec table."""
     spec = spec_from_table(load(spark, tables_dir, "column_specs"), CUSTOMERS.name)
     lake = new_lake(spark)
     catalog.reset_layer(spark, lake, jobs.RAW)
@@ -252,6 +251,7 @@ def declared_text_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def declared_avro_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared columns of the landing Avro table built from the column-spec table (declared types, partition last)."""
     spec = spec_from_table(load(spark, tables_dir, "column_specs"), CUSTOMERS.name)
     lake = new_lake(spark)
     catalog.reset_layer(spark, lake, jobs.LANDING)

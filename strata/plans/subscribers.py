@@ -83,6 +83,7 @@ def conformed_from_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of rows in the raw subscriber table."""
     return aggregates.count_rows(raw_feed(spark, tables_dir))
 
 
@@ -92,6 +93,7 @@ def churned_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five arbitrary rows of the raw subscriber table."""
     return preview(raw_feed(spark, tables_dir), 5)
 
 
@@ -106,45 +108,55 @@ def churned_via_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls, empty strings, padded values and distinct values of every raw column."""
     return profile.column_profile(raw_feed(spark, tables_dir))
 
 
 def duplicate_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids on two or more raw rows, with row and distinct-content counts."""
     return profile.duplicate_keys(raw_feed(spark, tables_dir), "customerID")
 
 
 def flag_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw value of the encoded columns with its count, exact flag and lenient flag."""
     return profile.flag_variant_audit(raw_feed(spark, tables_dir), CUSTOMERS)
 
 
 def cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per numeric raw column, values present as text that the curated cast turns into NULL."""
     return profile.cast_failure_profile(raw_feed(spark, tables_dir), CUSTOMERS)
 
 
 def feature_summary_by_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows summarised by contract: rows, churned, female, NULL and zero total charges, their sum."""
     return aggregates.feature_summary(feature_rows(spark, tables_dir), "contract")
 
 
 def churn_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn rate of curated subscribers per contract and internet service."""
     cur = curated_rows(spark, tables_dir, True)
     return aggregates.churn_rate(cur, ["contract", "internetservice"], F.col("churn") == "Yes")
 
 
 def churn_rate_by_tenure_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn rate and mean monthly charge of feature rows per twelve-month tenure band."""
     return aggregates.tenure_band_churn(feature_rows(spark, tables_dir), 12)
 
 
 def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and an estimate of distinct customer ids per raw contract value."""
     return aggregates.approx_distinct(raw_feed(spark, tables_dir), "Contract", "customerID", rsd=0.01)
 
 
 def approx_charge_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of monthly charges per contract."""
     return aggregates.approx_quantiles(
         feature_rows(spark, tables_dir), "contract", "monthlycharges", [0.25, 0.5, 0.75, 0.9], ["q25", "q50", "q75", "q90"]
     )
 
 
 def heavy_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids holding at least 1% of raw rows, with their share."""
     return heavy_keys(raw_feed(spark, tables_dir), "customerID", min_share=0.01)
 
 

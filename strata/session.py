@@ -48,4 +48,5 @@ def new_scratch_dir(spark: SparkSession, prefix: str) -> str:
 
 
 def unique_suffix() -> str:
+    """A short random suffix for names that must not collide."""
     return uuid.uuid4().hex[:10]

@@ -74,6 +74,7 @@ _AVRO_TYPES = {
 
 
 def avro_type_of(dt: T.DataType) -> str:
+    """Avro primitive type of a Spark column type."""
     for cls, name in _AVRO_TYPES.items():
         if isinstance(dt, cls):
             return name
@@ -296,6 +297,7 @@ _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
 
 
 def escape_partition_value(value) -> str:
+    """A partition value as a directory name; empty and NULL become the default partition."""
     if value is None or value == "":
         return DEFAULT_PARTITION
     text = str(value)
@@ -303,6 +305,7 @@ def escape_partition_value(value) -> str:
 
 
 def unescape_partition_value(text: str):
+    """A partition value from its directory name; the default partition is NULL."""
     if text == DEFAULT_PARTITION:
         return None
     out, i = [], 0
@@ -330,6 +333,7 @@ def _filesystem(path: str):
 
 
 def read_pointer(path: str):
+    """The committed pointer of the table at ``path``, or None if nothing is committed."""
     filesystem, base = _filesystem(path)
     try:
         with filesystem.open_input_stream(f"{base}/{POINTER}") as f:
