@@ -16,10 +16,12 @@ def latest_per_key(records: DataFrame, key: str, order: list[str]) -> DataFrame:
     """
     payload = F.struct(*[F.col(f"`{c}`") for c in records.columns])
     ordering = F.struct(*[F.col(f"`{c}`") for c in order])
+    # NULL keys form one group that is dropped after aggregating. Testing the aggregated record rather than the key
+    # keeps the optimizer from pushing the test below the aggregate into the (possibly costly) derivation of the key.
     return (
-        records.filter(F.col(f"`{key}`").isNotNull())
-        .groupBy(F.col(f"`{key}`").alias("_key"))
+        records.groupBy(F.col(f"`{key}`").alias("_key"))
         .agg(F.max_by(payload, ordering).alias("_rec"))
+        .filter(F.col(f"_rec.`{key}`").isNotNull())
         .select("_rec.*")
     )
 
@@ -46,15 +48,16 @@ def versions(records: DataFrame, key: str, unit: str, unit_date: str, seq: str,
     """
     k, u = F.col(f"`{key}`"), F.col(unit)
     state = F.struct(*[F.col(f"`{c}`") for c in tracked])
-    recs = records.filter(k.isNotNull()).select(
+    recs = records.select(
         k.alias("_k"), u.alias("_u"), F.col(unit_date).alias("_d"), F.col(seq).alias("_s"), state.alias("_t")
     )
     in_unit = Window.partitionBy("_k", "_u").orderBy("_s")
     recs = recs.withColumn("_prev", F.lag("_t").over(in_unit)).withColumn("_first", F.row_number().over(in_unit) == 1)
     # Several branches below read the records; materialise them once in the shared checkpoint folder instead of
     # re-deriving (re-parsing) them per branch, which also cuts the lineage a lost executor would replay.
+    # NULL keys are dropped only after the checkpoint, so the test is not pushed into the derivation of the records.
     shared_root(records.sparkSession)
-    recs = recs.checkpoint(eager=True)
+    recs = recs.checkpoint(eager=True).filter(F.col("_k").isNotNull())
 
     units = recs.groupBy("_k", "_u", "_d").agg(
         F.min_by("_t", "_s").alias("_first_t"), F.max_by("_t", "_s").alias("_last_t")

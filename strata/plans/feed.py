@@ -9,7 +9,7 @@ from strata.churn import HEADER_NAMES
 from strata.incremental import upsert_files
 from strata.operators import feed
 from strata.operators.history import versions
-from strata.session import new_scratch_dir
+from strata.session import new_scratch_dir, shared_root
 from strata.sources.tables import load
 
 LINES_TABLE = "feed_lines"
@@ -55,10 +55,10 @@ def latest_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     Files that arrived first are merged in a first run; a second run over all files skips them and merges the rest.
     """
     files = _files(spark, tables_dir)
-    records = feed.listed_records(_lines(spark, tables_dir), files, HEADER_NAMES).filter(
-        F.col("customerID").isNotNull()
-    )
-    records = records.select(*HEADER_NAMES, "extract_date", "file_name", "line_no")
+    records = feed.listed_records(_lines(spark, tables_dir), files, HEADER_NAMES)
+    # Both merge rounds read the records: parse the lines once into the shared checkpoint folder.
+    shared_root(spark)
+    records = records.select(*HEADER_NAMES, "extract_date", "file_name", "line_no").checkpoint(eager=True)
     root = new_scratch_dir(spark, "customers-latest")
     arrivals = feed.listed_files(files)
     midpoint = arrivals.agg(F.percentile_approx("first_delivered_at", 0.5)).first()[0]
