@@ -11,10 +11,6 @@ from strata.operators.conform import stored_partition_value
 MAX_BROADCAST_PARTITIONS = 100_000
 
 
-def _has_checkpoint_dir(df: DataFrame) -> bool:
-    return df.sparkSession.sparkContext.getCheckpointDir() is not None
-
-
 def last_load_per_partition(batches: DataFrame, partition: str, order: list[str], columns: list[str]) -> DataFrame:
     """Rows the table holds after applying every batch in ``order``, each replacing the partitions it contains.
 
@@ -29,7 +25,7 @@ def last_load_per_partition(batches: DataFrame, partition: str, order: list[str]
     winners = winners.select("_wpart", *[F.col(f"_win.{c}").alias(f"_w_{c}") for c in order])
     # One winner per partition value. A table rarely has more than a few thousand partitions, but the count is
     # checked before broadcasting; beyond the bound the join shuffles instead.
-    winners = winners.checkpoint(eager=True) if _has_checkpoint_dir(batches) else winners.cache()
+    winners = winners.cache()
     if winners.count() <= MAX_BROADCAST_PARTITIONS:
         winners = F.broadcast(winners)
     cond = [F.col("_part").eqNullSafe(F.col("_wpart"))] + [F.col(c) == F.col(f"_w_{c}") for c in order]
