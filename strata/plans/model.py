@@ -36,8 +36,10 @@ def trained_model_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and test row counts and the test rows' area under the ROC curve."""
     rows = _eligible_rows(spark, tables_dir)
     train, test = _split(rows)
-    fitted, _ = train_and_store(spark, rows)
-    auc = m.area_under_roc(m.score(fitted, test))
+    # Score with the stored model: it is what later scoring uses, and unlike the freshly fitted one it carries no
+    # training summary tied to this session.
+    _, path = train_and_store(spark, rows)
+    auc = m.area_under_roc(m.score(PipelineModel.load(path), test))
     counts = rows.agg(
         F.count(F.when(~m.is_test_row(F.col("customerid")), F.lit(1))).alias("train"),
         F.count(F.when(m.is_test_row(F.col("customerid")), F.lit(1))).alias("test"),
@@ -49,5 +51,5 @@ def trained_model_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def churn_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every eligible feature row with its churn risk from the model trained on the training rows."""
     rows = _eligible_rows(spark, tables_dir)
-    fitted, _ = train_and_store(spark, rows)
-    return m.score(fitted, rows).select("customerid", "contract", "label", "score")
+    _, path = train_and_store(spark, rows)
+    return m.score(PipelineModel.load(path), rows).select("customerid", "contract", "label", "score")

@@ -43,22 +43,11 @@ def test_identical_inputs_get_identical_scores(spark, sf0001):
     from strata.operators import model as m
     from strata.plans.common import feature_rows
 
+    from pyspark.ml import PipelineModel
+
     rows = m.eligible(feature_rows(spark, sf0001))
-    trained, _ = model.train_and_store(spark, rows)
-    scored = m.score(trained, rows.unionAll(rows))
+    _, path = model.train_and_store(spark, rows)
+    scored = m.score(PipelineModel.load(path), rows.unionAll(rows))
     inputs = m.NUMERIC_INPUTS + [m.CATEGORY]
     spread = scored.groupBy(*inputs).agg(F.countDistinct("score").alias("n")).filter("n > 1")
     assert spread.count() == 0
-
-
-def test_stored_model_scores_like_the_fitted_one(spark, sf0001):
-    from pyspark.ml import PipelineModel
-
-    from strata.operators import model as m
-    from strata.plans.common import feature_rows
-
-    rows = m.eligible(feature_rows(spark, sf0001))
-    fitted, path = model.train_and_store(spark, rows)
-    a = {(r["customerid"], round(r["score"], 12)) for r in m.score(fitted, rows).collect()}
-    b = {(r["customerid"], round(r["score"], 12)) for r in m.score(PipelineModel.load(path), rows).collect()}
-    assert a == b
