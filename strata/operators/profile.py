@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.casts import cast_to, fill_blank
-from strata.functions.flags import encode_binary, lenient_flag
 from strata.spec import TableSpec
 
 
@@ -40,22 +39,22 @@ def cast_failure_profile(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Per numeric source column: non-NULL values, values the curated cast turns into NULL, distinct failing texts.
 
     Blank-filled columns are filled before casting, as in the curated layer. NaN and infinities are not failures.
+    One scan: each row becomes one (column, value, failed) entry per numeric column.
     """
-    numeric = [c for c in spec.columns if c.curated_type in ("int", "double")]
-    parts = []
-    for c in numeric:
+    entries = []
+    for c in spec.columns:
+        if c.curated_type not in ("int", "double"):
+            continue
         text = F.col(f"`{c.source_name}`")
         src = fill_blank(text, c.blank_default) if c.blank_default is not None else text
-        parts.append(
-            raw.select(
+        entries.append(
+            F.struct(
                 F.lit(c.source_name).alias("column_name"),
                 text.alias("value"),
                 cast_to(src, c.curated_type).isNull().alias("failed"),
-            ).filter(F.col("value").isNotNull())
+            )
         )
-    pairs = parts[0]
-    for p in parts[1:]:
-        pairs = pairs.unionByName(p)
+    pairs = raw.select(F.explode(F.array(*entries)).alias("e")).select("e.*").filter(F.col("value").isNotNull())
     counted = pairs.groupBy("column_name", "value", "failed").agg(F.count(F.lit(1)).alias("n"))
     return counted.groupBy("column_name").agg(
         F.sum("n").alias("non_null"),
@@ -65,25 +64,28 @@ def cast_failure_profile(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def flag_variant_audit(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Every raw value of each encoded column with its count, its exact-match flag and a lenient-match flag."""
+    """Every raw value of each encoded column with its count, its exact-match flag and a lenient-match flag.
+
+    One scan and one map-side-combined aggregation over (column, value) entries of all encoded columns.
+    """
     flagged = [c for c in spec.columns if c.flag_value is not None]
-    parts = []
+    entries = [
+        F.struct(F.lit(c.source_name).alias("column_name"), F.col(f"`{c.source_name}`").alias("raw_value"))
+        for c in flagged
+    ]
+    counted = (
+        raw.select(F.explode(F.array(*entries)).alias("e"))
+        .select("e.*")
+        .groupBy("column_name", "raw_value")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    target = F.lit(None).cast("string")
     for c in flagged:
-        parts.append(
-            raw.groupBy(F.col(f"`{c.source_name}`").alias("raw_value"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(
-                F.lit(c.source_name).alias("column_name"),
-                "raw_value",
-                "rows",
-                encode_binary("raw_value", c.flag_value).alias("flag"),
-                lenient_flag("raw_value", c.flag_value).alias("lenient_flag"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        target = F.when(F.col("column_name") == c.source_name, F.lit(c.flag_value)).otherwise(target)
+    exact = F.when(F.col("raw_value") == target, F.lit(1)).otherwise(F.lit(0))
+    trimmed = F.regexp_replace(F.col("raw_value"), r"^[ \t]+|[ \t]+$", "")
+    lenient = F.when(F.lower(trimmed) == F.lower(target), F.lit(1)).otherwise(F.lit(0))
+    return counted.select("column_name", "raw_value", "rows", exact.alias("flag"), lenient.alias("lenient_flag"))
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
