@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,35 +9,17 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
-_LOCAL_ROOTS: dict[int, str] = {}
-
-
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by all executors for checkpoints, scratch tables and stream state.
 
     It is the folder the cluster names in ``spark.checkpoint.dir``, or the checkpoint folder set on the Spark
-    context. Only a local session may fall back to a fresh temporary folder, which then also becomes its checkpoint
-    folder.
+    context. A session that names neither uses a folder in its warehouse, which then becomes its checkpoint folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if root:
-        return root.rstrip("/")
-    context_dir = spark.sparkContext.getCheckpointDir()
-    key = id(spark.sparkContext)
-    if key in _LOCAL_ROOTS:
-        return _LOCAL_ROOTS[key]
-    if context_dir:
-        return context_dir.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="strata-")
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    _LOCAL_ROOTS[key] = root
-    return root
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getConf().get(CHECKPOINT_CONF, None)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def new_scratch_dir(spark: SparkSession, prefix: str) -> str:
