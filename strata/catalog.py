@@ -1,6 +1,6 @@
 """Layers as catalog databases, and the declaration and maintenance of their tables.
 
-A lake has one database per layer, ``<env>_<layer>`` in lower case, stored under ``<root>/<database>``. Identifiers
+A lake has one database per layer, ``<env>_<layer>`` in lower case, stored under ``<root>/<layer>``. Identifiers
 and paths are quoted in every statement.
 """
 
@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from strata.functions.delimited import NULL_TEXT, SEPARATOR
 
 # Options of the raw layer's pipe-delimited text tables. Whitespace is data, \N is NULL and quoted fields keep
-# embedded separators, so every string value reads back exactly as written.
+# embedded separators, and records end
+# in a record separator (U+001E), so line breaks are data too and files stay splittable.
 TEXT_TABLE_OPTIONS = {
     "sep": SEPARATOR,
     "nullValue": NULL_TEXT,
@@ -25,6 +26,7 @@ TEXT_TABLE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "false",
+    "lineSep": "\x1e",
     "encoding": "UTF-8",
 }
 
@@ -55,7 +57,7 @@ class Lake:
         return f"{self.env}_{layer}".lower()
 
     def location(self, layer: str) -> str:
-        return f"{self.root.rstrip('/')}/{self.database(layer)}"
+        return f"{self.root.rstrip('/')}/{layer}"
 
     def table(self, layer: str, table: str) -> str:
         return f"{self.database(layer)}.{table.lower()}"
@@ -158,118 +160,3 @@ def sql_over_view(df: DataFrame, view: str, sql_text: str) -> DataFrame:
     """Name ``df`` as a session view and run SQL text over it; ``{view}`` in the text is replaced by the name."""
     df.createOrReplaceTempView(view)
     return df.sparkSession.sql(sql_text.replace("{view}", quote_ident(view)))
-
-
-def register_table(spark: SparkSession, table: str, fmt: str, location: str, options: dict[str, str] | None = None) -> None:
-    """Declare an external table over data already stored at ``location`` (its schema is read from the data)."""
-    opts = f"{_options_clause(options)} " if options else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(table)} USING {fmt} {opts}LOCATION {quote_str(location)}")
-
-
-def drop_table_definition(spark: SparkSession, table: str) -> None:
-    """Remove an external table from the catalog; its files stay where they are."""
-    spark.sql(f"DROP TABLE IF EXISTS {quote_name(table)}")
-
-
-def declare_avro_table(
-    spark: SparkSession, table: str, schema: T.StructType, partition_by: list[str], location: str,
-    record_name: str = "record",
-) -> None:
-    """Declare an external Snappy Avro table if absent; partition columns are strings and come last.
-
-    Uses Spark's Avro module where deployed, else the Avro data source of :mod:`strata.sources.avro`, for which
-    the partition columns are recorded in the table's options.
-    """
-    from strata.sources.avro import avro_format
-
-    fmt = avro_format(spark)
-    fields = [(f.name, f.dataType.simpleString()) for f in schema.fields if f.name not in partition_by]
-    fields += [(p, "string") for p in partition_by]
-    if fmt == "avro":
-        options = {"compression": "snappy", "recordName": record_name}
-        parts = f"PARTITIONED BY ({', '.join(quote_ident(p) for p in partition_by)}) " if partition_by else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {quote_name(table)} ({_columns_clause(fields)}) USING avro "
-            f"{_options_clause(options)} {parts}LOCATION {quote_str(location)}"
-        )
-        return
-    # A catalog table backed by a Python data source keeps neither options, location nor properties, so such a
-    # table's files live at a fixed place beside its managed location (see avro_data_location), and the committed
-    # pointer there records its schema and partition columns. Declaring commits an empty table if none is there.
-    from strata.sources.avro import commit_empty
-
-    typed = T.StructType([T.StructField(n, T.StringType() if n in partition_by else schema[n].dataType) for n, _ in fields])
-    commit_empty(avro_data_location(spark, table, location), typed, partition_by)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(table)} ({_columns_clause(fields)}) USING {fmt}")
-
-
-AVRO_FILES_SUFFIX = "__avro"
-
-
-def avro_data_location(spark: SparkSession, table: str, location: str) -> str:
-    """Where an Avro table's files go: ``location`` with Spark's Avro module, else beside the managed location."""
-    from strata.sources.avro import avro_format
-
-    if avro_format(spark) == "avro":
-        return location
-    expected = default_table_location(spark, table)
-    if _norm_path(location) != _norm_path(expected):
-        raise ValueError(f"without Spark's Avro module, {table} must be stored at {expected}")
-    return expected + AVRO_FILES_SUFFIX
-
-
-def _norm_path(path: str) -> str:
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            path = path[len(prefix):]
-            break
-    return "/" + path.strip("/")
-
-
-def default_table_location(spark: SparkSession, table: str) -> str:
-    """``<database location>/<table>`` for a ``db.table`` name."""
-    db, name = table.split(".", 1)
-    return f"{spark.catalog.getDatabase(db).locationUri.rstrip('/')}/{name}"
-
-
-def _avro_fallback_location(spark: SparkSession, table: str) -> str | None:
-    from strata.sources.avro import FORMAT_NAME
-
-    if "." not in table:
-        return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(table)}").collect()
-    if any((r[1] or "") == FORMAT_NAME for r in rows):
-        return default_table_location(spark, table) + AVRO_FILES_SUFFIX
-    return None
-
-
-def scan_table(spark: SparkSession, table: str) -> DataFrame:
-    """A lake table by name, with its declared schema and partition columns, whatever format stores it."""
-    location = _avro_fallback_location(spark, table)
-    if location is not None:
-        from strata.sources.avro import read_avro
-
-        ddl = ", ".join(f"{quote_ident(c.name)} {c.dataType}" for c in spark.catalog.listColumns(table))
-        return read_avro(spark, location, ddl)
-    return spark.table(table)
-
-
-def partition_columns(spark: SparkSession, table: str) -> list[str]:
-    """Partition columns of a table: catalog partitions, or those an Avro data-source table records in its options."""
-    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-    if parts:
-        return parts
-    location = _avro_fallback_location(spark, table)
-    if location is not None:
-        from strata.sources.avro import read_pointer
-
-        return list((read_pointer(location) or {}).get("partitionBy", []))
-    return []
-
-
-def declared_columns_with_partitions(spark: SparkSession, table: str) -> DataFrame:
-    """Declared columns of any lake table, partition columns marked (see :func:`partition_columns`)."""
-    parts = set(partition_columns(spark, table))
-    cols = spark.catalog.listColumns(table)
-    rows = [(i + 1, c.name, c.dataType, c.name in parts) for i, c in enumerate(cols)]
-    return spark.createDataFrame(rows, "position int, col_name string, data_type string, is_partition boolean")

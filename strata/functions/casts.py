@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 # Bytes 0x00-0x20 and 0x7F: space, tab, line breaks and other ASCII controls. A no-break space is kept.
 _EDGE = r"[\x00-\x20\x7F]"
 # Optional sign, digits with at most one '.'; '5.', '.5' and '.' are accepted.
-_INT_TEXT = r"^[+-]?(\d+\.?\d*|\.\d*)$"
+_INT_TEXT = r"^[+-]?(\d+\.?\d*|\.\d*)\z"
 # Decimal with optional fraction and exponent, optionally followed by a d/f type suffix.
-_DOUBLE_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dDfF]?$"
-_NAN_TEXT = r"^(?i)[+-]?nan$"
-_POS_INF_TEXT = r"^(?i)\+?inf(inity)?$"
-_NEG_INF_TEXT = r"^(?i)-inf(inity)?$"
+_DOUBLE_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dDfF]?\z"
+_NAN_TEXT = r"^(?i)[+-]?nan\z"
+_POS_INF_TEXT = r"^(?i)\+?inf(inity)?\z"
+_NEG_INF_TEXT = r"^(?i)-inf(inity)?\z"
 # Blank: empty, or only spaces, tabs, carriage returns, line feeds, vertical tabs and form feeds.
-_BLANK_TEXT = r"^[ \t\r\n\x0B\f]*$"
+_BLANK_TEXT = r"^[ \t\r\n\x0B\f]*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,14 +30,14 @@ def _col(c: Column | str) -> Column:
 
 def strip_control(c: Column | str) -> Column:
     """Remove leading and trailing whitespace and ASCII control characters."""
-    return F.regexp_replace(_col(c), rf"^{_EDGE}+|{_EDGE}+$", "")
+    return F.regexp_replace(_col(c), rf"^{_EDGE}+|{_EDGE}+\z", "")
 
 
 def cast_int(c: Column | str) -> Column:
     """Text to a 32-bit int: the integer part, truncated toward zero; NULL if malformed or out of range."""
     text = strip_control(c)
-    whole = F.regexp_replace(text, r"\.\d*$", "")
-    whole = F.when(whole.rlike(r"^[+-]?$"), F.concat(whole, F.lit("0"))).otherwise(whole)
+    whole = F.regexp_replace(text, r"\.\d*\z", "")
+    whole = F.when(whole.rlike(r"^[+-]?\z"), F.concat(whole, F.lit("0"))).otherwise(whole)
     return F.when(text.rlike(_INT_TEXT), whole.try_cast("int"))
 
 
@@ -45,7 +45,7 @@ def cast_double(c: Column | str) -> Column:
     """Text to the nearest double; NaN and (signed) Inf/Infinity in any case; NULL if malformed."""
     text = strip_control(c)
     return (
-        F.when(text.rlike(_DOUBLE_TEXT), F.regexp_replace(text, "[dDfF]$", "").try_cast("double"))
+        F.when(text.rlike(_DOUBLE_TEXT), F.regexp_replace(text, r"[dDfF]\z", "").try_cast("double"))
         .when(text.rlike(_NAN_TEXT), F.lit(float("nan")))
         .when(text.rlike(_POS_INF_TEXT), F.lit(float("inf")))
         .when(text.rlike(_NEG_INF_TEXT), F.lit(float("-inf")))

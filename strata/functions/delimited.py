@@ -14,7 +14,7 @@ SEPARATOR = "|"
 NULL_TEXT = "\\N"
 # One field: a complete quoted field, or the text up to the next separator. The look-behind anchors every match
 # at the start of the line or just after a separator, so empty fields are kept.
-_FIELD = r'(?<=^|\|)("[^"]*"(?=\||$)|[^|]*)'
+_FIELD = r'(?<=^|\|)("[^"]*"(?=\||\z)|[^|]*)'
 
 
 def _col(c: Column | str) -> Column:
@@ -23,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_trailing_cr(line: Column | str) -> Column:
     """The text without one trailing carriage return."""
-    return F.regexp_replace(_col(line), r"\r$", "")
+    return F.regexp_replace(_col(line), r"\r\z", "")
 
 
 def split_fields(line: Column | str) -> Column:

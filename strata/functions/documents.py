@@ -52,7 +52,7 @@ def get_integer(doc: Column, name: str, type_name: str = "int", digits_text: boo
     out = F.when(kind == "integer", F.try_variant_get(v, "$", type_name))
     if digits_text:
         text = F.try_variant_get(v, "$", "string")
-        out = out.when((kind == "string") & text.rlike(r"^[+-]?\d+$"), text.try_cast(type_name))
+        out = out.when((kind == "string") & text.rlike(r"^[+-]?\d+\z"), text.try_cast(type_name))
     return out
 
 

@@ -15,5 +15,5 @@ def encode_binary(c: Column | str, value: str) -> Column:
 def lenient_flag(c: Column | str, value: str) -> Column:
     """1 when the text, without surrounding spaces and tabs, equals ``value`` ignoring case, else 0."""
     c = F.col(c) if isinstance(c, str) else c
-    trimmed = F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    trimmed = F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", "")
     return F.when(F.lower(trimmed) == F.lit(value.lower()), F.lit(1)).otherwise(F.lit(0))

@@ -7,21 +7,13 @@ the two steps is harmless.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.batches import last_load_per_partition
+from strata.operators.batches import last_load_per_partition, loads_per_partition
 from strata.operators.history import merge_latest
-
-
-def read_ledger(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The ledger at ``path``, or an empty one if nothing was applied yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+from strata.sources.tables import read_or_empty
 
 
 def _append_ledger(units: DataFrame, path: str) -> None:
@@ -46,7 +38,7 @@ def upsert_files(
     are read once, inside the merge. Each merge writes a new state version (``<state_root>/v=<n>``) and then
     records its files in the ledger under that version; reading uses the newest recorded version. Returns the state.
     """
-    ledger = read_ledger(spark, ledger_path, _FILE_LEDGER)
+    ledger = read_or_empty(spark, ledger_path, _FILE_LEDGER)
     current = ledger.agg(F.max("version")).first()[0]
     pending = files.select("file_name").distinct().join(ledger.select("file_name"), "file_name", "left_anti")
     pending = pending.cache()
@@ -77,13 +69,17 @@ def apply_batches(
 
     All pending batches go in one write: per partition only the last pending batch containing it survives, which is
     what applying them one after another leaves. The write replaces only those partitions (dynamic overwrite).
+    ``<ledger_path>_loads`` keeps the load each partition came from: a batch that turns up after a later one was applied
+    does not replace it.
     """
     key_type = batches.schema[batch_key].dataType
     ledger_schema = T.StructType([T.StructField(batch_key, key_type), T.StructField("applied_in", T.IntegerType())])
-    ledger = read_ledger(spark, ledger_path, ledger_schema)
+    ledger = read_or_empty(spark, ledger_path, ledger_schema)
     run = (ledger.agg(F.max("applied_in")).first()[0] or 0) + 1
     pending = batches.join(ledger.select(batch_key).distinct(), batch_key, "left_anti")
-    final = last_load_per_partition(pending, partition, order, columns)
+    loads_schema = T.StructType([T.StructField(c, batches.schema[c].dataType) for c in (partition, *order)])
+    loads = read_or_empty(spark, f"{ledger_path}_loads", loads_schema)
+    final = last_load_per_partition(pending, partition, order, columns, loads)
     (
         final.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -91,5 +87,6 @@ def apply_batches(
         .partitionBy(partition)
         .parquet(table_path)
     )
+    _append_ledger(loads_per_partition(pending, partition, order), f"{ledger_path}_loads")
     _append_ledger(pending.select(batch_key).distinct().withColumn("applied_in", F.lit(run)), ledger_path)
     return spark.read.schema(schema).parquet(table_path)

@@ -1,6 +1,6 @@
 """The lake's stages, each its own entry point reading only the previous stage's stored table.
 
-    delivery files -> raw (pipe-delimited text) -> landing (Snappy Avro) -> curated (Snappy Parquet)
+    delivery files -> raw (pipe-delimited text) -> landing (Avro or Parquet) -> curated (Snappy Parquet)
                    -> features (Snappy Parquet, partition overwrite) -> CSV export -> document collection
 
 Every stage is idempotent: rerunning it on the same input leaves the same tables, so after a stop the chain resumes
@@ -11,6 +11,7 @@ only the partitions present in their input.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,6 @@ from strata.operators.features import project_features
 from strata.operators.preview import preview
 from strata.sinks.files import export_csv, read_csv_export, write_counted, write_documents
 from strata.sinks.tables import overwrite_partitions, replace_rows, replace_table
-from strata.sources.avro import write_avro
 from strata.sources.delimited import read_csv_inferred, read_delimited
 from strata.sources.documents import read_documents
 from strata.spec import SPARK_TYPES, TableSpec
@@ -40,9 +40,14 @@ log = logging.getLogger("strata.jobs")
 # -- raw -----------------------------------------------------------------------------------------------------------
 
 
-def ingest_raw(spark: SparkSession, lake: Lake, source: str | list[str], spec: TableSpec = CUSTOMERS) -> DataFrame:
-    """Load delimited delivery files into a freshly reset raw layer; return the raw table read back."""
-    catalog.reset_layer(spark, lake, RAW)
+def ingest_raw(
+    spark: SparkSession, lake: Lake, source: str | list[str], spec: TableSpec = CUSTOMERS, reset: bool = True
+) -> DataFrame:
+    """Load delimited delivery files into a freshly reset raw layer; return the raw table read back.
+
+    With ``reset`` off the layer's other tables stay, so several tables can be loaded one after another.
+    """
+    (catalog.reset_layer if reset else catalog.ensure_layer)(spark, lake, RAW)
     table = lake.table(RAW, spec.name)
     catalog.declare_text_table(spark, table, spec.source_names, lake.table_location(RAW, spec.name))
     replace_rows(read_delimited(spark, source, spec.raw_schema), table)
@@ -69,11 +74,6 @@ def landing_schema(spec: TableSpec, declared_types: bool) -> T.StructType:
     return T.StructType(fields)
 
 
-def declared_landing_schema(spec: TableSpec) -> T.StructType:
-    """Landing columns with the declared Avro types applied."""
-    return landing_schema(spec, True)
-
-
 def landing_rows(raw: DataFrame, spec: TableSpec, declared_types: bool = False) -> DataFrame:
     """Raw rows with lower-case names, partition columns last, optionally cast to the declared types."""
     low = lowercase_columns(raw)
@@ -85,45 +85,46 @@ def landing_rows(raw: DataFrame, spec: TableSpec, declared_types: bool = False)
     return low.select(cols)
 
 
-def store_landing(
-    spark: SparkSession, rows: DataFrame, table: str, location: str, partition_by: list[str], record_name: str
-) -> DataFrame:
-    """Replace an Avro table (definition and rows) with ``rows``; return it read back by name."""
-    catalog.drop_table_definition(spark, table)
-    write_avro(rows, catalog.avro_data_location(spark, table, location), partition_by, record_name)
-    catalog.declare_avro_table(spark, table, rows.schema, partition_by, location, record_name)
-    if catalog.is_partitioned(spark, table):
-        catalog.recover_partitions(spark, table)
-    return catalog.scan_table(spark, table)
-
-
 def promote_landing(
-    spark: SparkSession, lake: Lake, spec: TableSpec = CUSTOMERS, declared_types: bool = False
+    spark: SparkSession,
+    lake: Lake,
+    spec: TableSpec = CUSTOMERS,
+    declared_types: bool = False,
+    fmt: str = "avro",
+    reset: bool = True,
 ) -> DataFrame:
-    """Copy the raw table into a freshly reset landing layer as Snappy Avro partitioned by the spec's partition."""
-    raw = spark.table(lake.table(RAW, spec.name))
-    catalog.reset_layer(spark, lake, LANDING)
-    table, location = lake.table(LANDING, spec.name), lake.table_location(LANDING, spec.name)
-    catalog.declare_avro_table(spark, table, declared_landing_schema(spec), spec.partition_names, location, spec.name)
-    out = store_landing(spark, landing_rows(raw, spec, declared_types), table, location, spec.partition_names, spec.name)
-    preview(out, 5).show()
-    return out
+    """Copy the raw table into a freshly reset landing layer, Snappy-compressed and split by the spec's partition.
 
-
-def scan_landing(spark: SparkSession, lake: Lake, spec: TableSpec = CUSTOMERS) -> DataFrame:
-    """The landing table scanned by name."""
-    return catalog.scan_table(spark, lake.table(LANDING, spec.name))
+    ``fmt`` names the storage format. ``avro`` needs Spark's Avro module, and fails without it; ``parquet`` is always
+    there. With ``reset`` off the layer's other tables stay.
+    """
+    raw = spark.table(lake.table(RAW, spec.name))
+    (catalog.reset_layer if reset else catalog.ensure_layer)(spark, lake, LANDING)
+    table, options = lake.table(LANDING, spec.name), {"recordName": spec.name} if fmt == "avro" else {}
+    rows = landing_rows(raw, spec, declared_types)
+    replace_table(rows, table, lake.table_location(LANDING, spec.name), fmt, spec.partition_names, options)
+    preview(spark.table(table), 5).show()
+    return spark.table(table)
 
 
 # -- curated -------------------------------------------------------------------------------------------------------
 
 
-def promote_curated(spark: SparkSession, lake: Lake, spec: TableSpec = CUSTOMERS, validate: bool = True) -> DataFrame:
-    """Type, blank-fill and validate landing rows; replace the curated table (Snappy Parquet, partitioned)."""
+def promote_curated(
+    spark: SparkSession,
+    lake: Lake,
+    spec: TableSpec = CUSTOMERS,
+    validate: bool = True,
+    quality: Callable[[DataFrame, TableSpec, bool], DataFrame] = curate,
+) -> DataFrame:
+    """Apply the table's ``quality`` function to landing rows; replace the curated table (Snappy Parquet, partitioned).
+
+    The default types, blank-fills and validates rows by the spec.
+    """
     catalog.ensure_layer(spark, lake, CURATED)
-    landing = catalog.scan_table(spark, lake.table(LANDING, spec.name))
+    landing = spark.table(lake.table(LANDING, spec.name))
     table = lake.table(CURATED, spec.name)
-    replace_table(curate(landing, spec, validate), table, lake.table_location(CURATED, spec.name), "parquet",
+    replace_table(quality(landing, spec, validate), table, lake.table_location(CURATED, spec.name), "parquet",
                   spec.partition_names)
     preview(spark.table(table), 5).show()
     return spark.table(table)
@@ -145,11 +146,6 @@ def store_curated_with_quarantine(
     return spark.table(table), spark.table(quarantine)
 
 
-def promote_curated_with_quarantine(spark: SparkSession, lake: Lake, spec: TableSpec = CUSTOMERS) -> tuple[DataFrame, DataFrame]:
-    """As :func:`promote_curated`, also storing the rejected landing rows, tagged with a reason, in a quarantine table."""
-    return store_curated_with_quarantine(spark, lake, catalog.scan_table(spark, lake.table(LANDING, spec.name)), spec)
-
-
 # -- features ------------------------------------------------------------------------------------------------------
 
 
@@ -211,7 +207,7 @@ def layer_counts(spark: SparkSession, lake: Lake, csv_dir: str, collection: str,
     """Rows per layer, from the stored tables, the CSV export and the collection."""
     parts = [
         ("raw", spark.table(lake.table(RAW, spec.name))),
-        ("landing", catalog.scan_table(spark, lake.table(LANDING, spec.name))),
+        ("landing", spark.table(lake.table(LANDING, spec.name))),
         ("curated", spark.table(lake.table(CURATED, spec.name))),
         ("features", spark.table(lake.table(FEATURES, FEATURE_TABLE_NAME))),
         ("csv", read_csv_export(spark, csv_dir, spec.feature_schema)),

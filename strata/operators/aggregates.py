@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -58,6 +58,18 @@ def tenure_band_churn(features: DataFrame, band_months: int = 12) -> DataFrame:
     )
 
 
+def survival(features: DataFrame, by: str = "contract") -> DataFrame:
+    """Kaplan-Meier estimate, per ``by``, of the share of subscribers who stay beyond each month of tenure.
+
+    Rows are summed up by tenure first, so a window holds one row per month however many subscribers there are.
+    """
+    months = features.groupBy(by, "tenure").agg(F.count(F.lit(1)).alias("_rows"), _count_if(F.col("label") == 1).alias("churned"))
+    group = Window.partitionBy(by)
+    at_risk = F.sum("_rows").over(group.orderBy(F.col("tenure").desc())).alias("at_risk")
+    stayed = F.product(1 - F.col("churned") / F.col("at_risk")).over(group.orderBy("tenure"))
+    return months.select(by, "tenure", at_risk, "churned").withColumn("survival", stayed)
+
+
 def approx_distinct(df: DataFrame, by: str, key: str, rsd: float = 0.01) -> DataFrame:
     """Per group: exact row count and a HyperLogLog++ estimate of distinct non-NULL ``key`` values."""
     return df.groupBy(F.col(f"`{by}`")).agg(

@@ -18,11 +18,6 @@ def _type_name(dt: T.DataType) -> str:
     raise ValueError(f"unsupported document field type {dt}")
 
 
-def with_document(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``_doc``, the parsed VARIANT of the JSON ``body`` column."""
-    return df.withColumn("_doc", parse_body(body))
-
-
 def project_fields(
     df: DataFrame, fields: list[tuple[str, str, T.DataType]], body: str = "body", keep: list[str] | None = None,
     digits_text: bool = False,
@@ -47,20 +42,6 @@ def fields_of(schema: T.StructType) -> list[tuple[str, str, T.DataType]]:
     return [(f.name, f.name, f.dataType) for f in schema.fields]
 
 
-def count_where_number(df: DataFrame, field: str, value: int, body: str = "body") -> DataFrame:
-    """One row: total documents, and documents whose ``field`` is the JSON number ``value``."""
-    doc = parse_body(body)
-    return df.agg(
-        F.count(F.lit(1)).alias("total_documents"),
-        F.count(F.when(is_number_equal(doc, field, value), F.lit(1))).alias("churned_documents"),
-    )
-
-
-def filter_number(df: DataFrame, field: str, value: int, body: str = "body") -> DataFrame:
-    """Documents whose ``field`` is the JSON number ``value``."""
-    return df.filter(is_number_equal(parse_body(body), field, value))
-
-
 def document_schema(df: DataFrame, body: str = "body") -> DataFrame:
     """Per top-level field: documents having it, documents where it is null, and the sorted JSON types it holds."""
     spark = df.sparkSession

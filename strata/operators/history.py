@@ -83,9 +83,8 @@ def versions(records: DataFrame, key: str, unit: str, unit_date: str, seq: str,
 
     per_unit = starts.groupBy("_k", "_u", "_d").agg(F.count(F.lit(1)).alias("_n"))
     unit_order = per_key.rowsBetween(Window.unboundedPreceding, -1)
-    later = per_key.rowsBetween(1, Window.unboundedFollowing)
     per_unit = per_unit.withColumn("_before_n", F.coalesce(F.sum("_n").over(unit_order), F.lit(0))).withColumn(
-        "_next_d", F.first("_d").over(later)
+        "_next_d", F.lead("_d").over(per_key)
     )
 
     out = starts.join(per_unit.select("_k", "_u", "_before_n", "_next_d"), ["_k", "_u"])

@@ -14,8 +14,8 @@ NUMERIC_INPUTS = ["gender_bin", "seniorcitizen", "partner_bin", "dependents_bin"
 REQUIRED = ["seniorcitizen", "tenure", "monthlycharges", "totalcharges"]
 CATEGORY = "contract"
 LABEL = "label"
-# Inputs are clipped to this magnitude so that an infinite or absurd value cannot dominate the fit.
-CLIP = 1e6
+# Infinite inputs count as the largest double.
+LARGEST = 1.7976931348623157e308
 
 
 def eligible(features: DataFrame) -> DataFrame:
@@ -28,13 +28,14 @@ def eligible(features: DataFrame) -> DataFrame:
 
 def is_test_row(customerid: Column) -> Column:
     """Held-out rows: customer ids ending in the character 7 or 8."""
-    return F.coalesce(customerid.rlike("[78]$"), F.lit(False))
+    return F.coalesce(customerid.rlike(r"[78]\z"), F.lit(False))
 
 
 def model_inputs(df: DataFrame) -> DataFrame:
-    """Numeric inputs clipped to a bounded range and the category with NULL as its own value."""
-    clipped = [F.greatest(F.least(F.col(c).cast("double"), F.lit(CLIP)), F.lit(-CLIP)).alias(f"_x_{c}") for c in NUMERIC_INPUTS]
-    return df.select("*", *clipped, F.coalesce(F.col(CATEGORY), F.lit("\u0000null")).alias("_category"))
+    """Numeric inputs on a signed log scale, where no value dominates, and the category with NULL as its own value."""
+    values = {c: F.col(c).cast("double") for c in NUMERIC_INPUTS}
+    scaled = [(F.signum(x) * F.log1p(F.least(F.abs(x), F.lit(LARGEST)))).alias(f"_x_{c}") for c, x in values.items()]
+    return df.select("*", *scaled, F.coalesce(F.col(CATEGORY), F.lit("\u0000null")).alias("_category"))
 
 
 def churn_pipeline() -> Pipeline:
@@ -60,5 +61,5 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def area_under_roc(scored: DataFrame) -> float:
     """Area under the ROC curve of ``score`` against ``label`` (tied scores count as half)."""
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol=LABEL, metricName="areaUnderROC")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol=LABEL, metricName="areaUnderROC", numBins=0)
     return float(evaluator.evaluate(scored.withColumn(LABEL, F.col(LABEL).cast("double"))))

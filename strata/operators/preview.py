@@ -14,12 +14,3 @@ def preview(df: DataFrame, n: int = 5, columns: list[str] | None = None, order_b
     return out.limit(n)
 
 
-def select_or_null(df: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
-    """Project (name, type) columns; a column the frame lacks comes out as a typed NULL."""
-    present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f"`{n}`").cast(t) if n in present else F.lit(None).cast(t)).alias(n)
-            for n, t in fields
-        ]
-    )

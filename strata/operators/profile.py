@@ -25,7 +25,7 @@ def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     columns = columns or df.columns
     counted = _pairs(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
-    padded = (v != "") & v.rlike(r"^[ \t]|[ \t]$")
+    padded = (v != "") & v.rlike(r"^[ \t]|[ \t]\z")
     return counted.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
@@ -83,7 +83,7 @@ def flag_variant_audit(raw: DataFrame, spec: TableSpec) -> DataFrame:
     for c in flagged:
         target = F.when(F.col("column_name") == c.source_name, F.lit(c.flag_value)).otherwise(target)
     exact = F.when(F.col("raw_value") == target, F.lit(1)).otherwise(F.lit(0))
-    trimmed = F.regexp_replace(F.col("raw_value"), r"^[ \t]+|[ \t]+$", "")
+    trimmed = F.regexp_replace(F.col("raw_value"), r"^[ \t]+|[ \t]+\z", "")
     lenient = F.when(F.lower(trimmed) == F.lower(target), F.lit(1)).otherwise(F.lit(0))
     return counted.select("column_name", "raw_value", "rows", exact.alias("flag"), lenient.alias("lenient_flag"))
 

@@ -18,7 +18,7 @@ SAMPLE_FIELDS = [("customerid", "customerid", T.StringType()), ("monthlycharges"
 
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load(spark, tables_dir, DOCUMENTS_TABLE, spread_rows=True)
+    return load(spark, tables_dir, DOCUMENTS_TABLE)
 
 
 def documents_as_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def one_churned_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One document whose label is the number 1, projected to the sample fields; none if no document matches."""
     docs = _docs(spark, tables_dir)
     matching = docs.filter(is_number_equal(parse_body("body"), "label", 1))
-    return project_fields(matching.orderBy("doc_id").limit(1), SAMPLE_FIELDS)
+    return project_fields(matching.limit(1), SAMPLE_FIELDS)
 
 
 def document_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -178,6 +178,13 @@ CHURN_RATE_BY_TENURE_BAND_SQL = (
     f"FROM ({FEATURE_ROWS_SQL}) GROUP BY 1"
 )
 
+SURVIVAL_BY_CONTRACT_SQL = (
+    "SELECT contract, tenure, at_risk, churned, product(1 - churned / at_risk) OVER (PARTITION BY contract ORDER BY tenure) "
+    "AS survival FROM (SELECT contract, tenure, CAST(sum(count(*)) OVER (PARTITION BY contract ORDER BY tenure DESC) AS BIGINT) "
+    "AS at_risk, count(*) FILTER (WHERE label = 1) AS churned "
+    f"FROM ({FEATURE_ROWS_SQL}) GROUP BY contract, tenure)"
+)
+
 QUARANTINE_SUMMARY_SQL = (
     "SELECT reason, contract, count(*) AS rows FROM ("
     "SELECT Contract AS contract, CASE WHEN customerID IS NULL THEN 'customerid_null' "

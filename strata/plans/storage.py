@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 from strata import catalog, jobs
 from strata.catalog import Lake
 from strata.churn import CUSTOMERS, FEATURE_TABLE_NAME
-from strata.operators.conform import lowercase_columns
+from strata.operators.conform import curate, lowercase_columns
 from strata.plans import oracle_sql as _sql
 from strata.plans.common import curated_rows, raw_feed
 from strata.session import new_scratch_dir, unique_suffix
 from strata.sinks.files import export_csv, read_csv_export, write_documents
 from strata.sinks.tables import overwrite_partitions, replace_table
-from strata.sources.avro import read_avro, write_avro
 from strata.sources.documents import read_documents
 from strata.sources.tables import load
-from strata.spec import spec_from_table
+from strata.spec import ColumnSpec, TableSpec, spec_from_table
 
 BATCHES_TABLE = "feature_batches"
 LOAD_ORDER = ["loaded_at", "batch_id"]
@@ -47,7 +46,7 @@ def lake_through(spark: SparkSession, tables_dir: str, last_stage: str) -> Lake:
     order = [jobs.LANDING, jobs.CURATED, jobs.FEATURES]
     for stage in order[: order.index(last_stage) + 1]:
         if stage == jobs.LANDING:
-            jobs.promote_landing(spark, lake)
+            jobs.promote_landing(spark, lake, fmt="parquet")
         elif stage == jobs.CURATED:
             jobs.promote_curated(spark, lake, validate=True)
         else:
@@ -80,42 +79,63 @@ def scanned_text_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(lake.table(jobs.RAW, CUSTOMERS.name))
 
 
-# -- landing (Avro) ------------------------------------------------------------------------------------------------
-
-
-def avro_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lower-cased raw rows stored as unpartitioned Snappy Avro and read back (column order unchanged)."""
-    rows = lowercase_columns(raw_feed(spark, tables_dir))
-    path = new_scratch_dir(spark, "avro")
-    write_avro(rows, path, [], CUSTOMERS.name)
-    return read_avro(spark, path, rows.schema)
-
-
-def partitioned_avro_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lower-cased raw rows stored as Snappy Avro split by contract and read back, contract last."""
-    rows = lowercase_columns(raw_feed(spark, tables_dir)).select(*CUSTOMERS.target_names)
-    path = new_scratch_dir(spark, "avro")
-    write_avro(rows, path, CUSTOMERS.partition_names, CUSTOMERS.name)
-    return read_avro(spark, path, rows.schema)
+# -- landing ------------------------------------------------------------------------------------------------
 
 
 def promoted_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landing table after promoting the raw subscriber table: lower-case names, contract last, Snappy Avro by contract."""
-    lake = lake_through(spark, tables_dir, jobs.LANDING)
-    return jobs.scan_landing(spark, lake)
-
-
-def scanned_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landing Avro table, written by the landing stage, scanned by name."""
+    """The landing table after promoting the raw subscriber table: lower-case names, contract last."""
     lake = lake_through(spark, tables_dir, jobs.LANDING)
-    return catalog.scan_table(spark, lake.table(jobs.LANDING, CUSTOMERS.name))
+    return spark.table(lake.table(jobs.LANDING, CUSTOMERS.name))
 
 
 def landing_with_declared_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing promotion with the declared Avro types of the column-spec table applied."""
     spec = spec_from_table(load(spark, tables_dir, "column_specs"), CUSTOMERS.name)
     lake = lake_with_raw(spark, tables_dir)
-    return jobs.promote_landing(spark, lake, spec, declared_types=True)
+    return jobs.promote_landing(spark, lake, spec, declared_types=True, fmt="parquet")
+
+
+def _distinct_deliveries(landing: DataFrame, types: dict[str, str]) -> DataFrame:
+    return landing.select(*[F.col(c).cast(types[c]).alias(c) for c in landing.columns]).distinct()
+
+
+def all_tables_promoted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and partitions of two tables per layer, after both went twice through raw, landing and curated together.
+
+    Subscribers are split by contract and held to the subscriber rules; deliveries are split by sender system, get the
+    types of the manifest, and are stored once each.
+    """
+    manifest = load(spark, tables_dir, "feed_files")
+    types = dict(manifest.dtypes)
+    deliveries = TableSpec(
+        "deliveries",
+        tuple(
+            ColumnSpec(i + 1, c, c, "string", "string", c == "sender_system", False, None, None, None, None)
+            for i, c in enumerate(manifest.columns)
+        ),
+    )
+    lake = new_lake(spark)
+    tables = [
+        (CUSTOMERS, raw_feed(spark, tables_dir), curate),
+        (deliveries, manifest.select(*[F.col(c).cast("string").alias(c) for c in manifest.columns]),
+         lambda landing, spec, validate: _distinct_deliveries(landing, types)),
+    ]
+    for _ in range(2):
+        catalog.reset_layer(spark, lake, jobs.RAW)
+        for spec, rows, _ in tables:
+            jobs.write_text_table(spark, rows, lake.table(jobs.RAW, spec.name), lake.table_location(jobs.RAW, spec.name))
+        for number, (spec, _, quality) in enumerate(tables):
+            jobs.promote_landing(spark, lake, spec, fmt="parquet", reset=number == 0)
+            jobs.promote_curated(spark, lake, spec, quality=quality)
+    counts = None
+    for layer in (jobs.RAW, jobs.LANDING, jobs.CURATED):
+        for spec, _, _ in tables:
+            part = F.coalesce(F.col(spec.partition_names[0]), F.lit("")) if layer != jobs.RAW else F.lit(None)
+            distinct = F.count_distinct(part) if layer != jobs.RAW else F.lit(None).cast("bigint")
+            one = spark.table(lake.table(layer, spec.name)).agg(F.count(F.lit(1)).alias("rows"), distinct.alias("partitions"))
+            one = one.select(F.lit(layer).alias("layer"), F.lit(spec.name).alias("table_name"), "rows", "partitions")
+            counts = one if counts is None else counts.unionByName(one)
+    return counts
 
 
 def layer_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +143,7 @@ def layer_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = lake_through(spark, tables_dir, jobs.LANDING)
     raw = lowercase_columns(spark.table(lake.table(jobs.RAW, CUSTOMERS.name)))
     raw = raw.withColumn("contract", F.when(F.col("contract") != "", F.col("contract")))
-    landing = catalog.scan_table(spark, lake.table(jobs.LANDING, CUSTOMERS.name))
+    landing = spark.table(lake.table(jobs.LANDING, CUSTOMERS.name))
     return multiset_difference(raw, landing, CUSTOMERS.target_names)
 
 
@@ -250,17 +270,6 @@ def declared_text_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.declared_columns(spark, table)
 
 
-def declared_avro_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Declared columns of the landing Avro table built from the column-spec table (declared types, partition last)."""
-    spec = spec_from_table(load(spark, tables_dir, "column_specs"), CUSTOMERS.name)
-    lake = new_lake(spark)
-    catalog.reset_layer(spark, lake, jobs.LANDING)
-    table = lake.table(jobs.LANDING, spec.name)
-    catalog.declare_avro_table(spark, table, jobs.declared_landing_schema(spec), spec.partition_names,
-                               lake.table_location(jobs.LANDING, spec.name), spec.name)
-    return catalog.declared_columns_with_partitions(spark, table)
-
-
 def declared_parquet_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table declared twice (the second declaration changes nothing), with its declared columns."""
     spec = spec_from_table(load(spark, tables_dir, "column_specs"), CUSTOMERS.name)
@@ -303,6 +312,17 @@ LAYER_DIFFERENCES_SQL = (
 
 CURATED_ROWS_SQL = f"SELECT * REPLACE (NULLIF(contract, '') AS contract) FROM ({_sql.VALIDATED_SQL})"
 
+ALL_TABLES_PROMOTED_SQL = (
+    "WITH deliveries AS (SELECT DISTINCT * FROM feed_files), "
+    f"curated AS ({CURATED_ROWS_SQL}) "
+    "SELECT 'raw' AS layer, 'customers' AS table_name, count(*) AS rows, CAST(NULL AS BIGINT) AS partitions FROM churn_feed "
+    "UNION ALL SELECT 'raw', 'deliveries', count(*), NULL FROM feed_files "
+    "UNION ALL SELECT 'landing', 'customers', count(*), count(DISTINCT coalesce(Contract, '')) FROM churn_feed "
+    "UNION ALL SELECT 'landing', 'deliveries', count(*), count(DISTINCT coalesce(sender_system, '')) FROM feed_files "
+    "UNION ALL SELECT 'curated', 'customers', count(*), count(DISTINCT coalesce(contract, '')) FROM curated "
+    "UNION ALL SELECT 'curated', 'deliveries', count(*), count(DISTINCT coalesce(sender_system, '')) FROM deliveries"
+)
+
 FEATURE_TABLE_SQL = _sql.FEATURE_ROWS_SQL
 
 LOADED_FEATURE_DOCUMENTS_SQL = (
@@ -334,12 +354,6 @@ DECLARED_TEXT_COLUMNS_SQL = (
     "FROM column_specs WHERE table_name = 'customers'"
 )
 
-DECLARED_AVRO_COLUMNS_SQL = (
-    "SELECT CAST(row_number() OVER (ORDER BY is_partition, position) AS INTEGER) AS position, "
-    "target_name AS col_name, CASE WHEN is_partition THEN 'string' ELSE avro_type END AS data_type, is_partition "
-    "FROM column_specs WHERE table_name = 'customers'"
-)
-
 DECLARED_PARQUET_COLUMNS_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY is_partition, position) AS INTEGER) AS position, "
     "feature_name AS col_name, CASE WHEN flag_value IS NOT NULL THEN 'int' ELSE curated_type END AS data_type, "

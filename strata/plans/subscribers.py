@@ -138,6 +138,11 @@ def churn_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.churn_rate(cur, ["contract", "internetservice"], F.col("churn") == "Yes")
 
 
+def survival_by_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of subscribers who stay beyond each month of tenure, per contract."""
+    return aggregates.survival(feature_rows(spark, tables_dir), "contract")
+
+
 def churn_rate_by_tenure_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn rate and mean monthly charge of feature rows per twelve-month tenure band."""
     return aggregates.tenure_band_churn(feature_rows(spark, tables_dir), 12)

@@ -32,8 +32,8 @@ _NULL_MARK = "\u0000"
 
 
 def read_csv_export(spark, path: str, schema) -> DataFrame:
-    """Read a CSV export back with its header and a known schema, keeping empty strings apart from NULL."""
-    return spark.read.schema(schema).options(**CSV_EXPORT_OPTIONS).option("nullValue", _NULL_MARK).csv(path)
+    """Read a CSV export back with its header and a known schema, keeping line breaks, and empty strings apart from NULL."""
+    return spark.read.schema(schema).options(**CSV_EXPORT_OPTIONS).option("nullValue", _NULL_MARK).option("multiLine", "true").csv(path)
 
 
 DOCUMENT_ID = "_id"

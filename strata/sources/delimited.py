@@ -41,11 +41,18 @@ def read_delimited(
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """A comma-separated file with a header; each column typed as the narrowest type holding all its values."""
-    return (
+    """A comma-separated file with a header; each column typed as the narrowest of int, bigint, double and string."""
+    reader = (
         spark.read.option("header", "true")
-        .option("inferSchema", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
+        .option("multiLine", "true")
     )
+    inferred = reader.option("inferSchema", "true").csv(path).schema
+    return reader.schema(T.StructType([T.StructField(f.name, _number_or_text(f.dataType)) for f in inferred])).csv(path)
+
+
+def _number_or_text(inferred: T.DataType) -> T.DataType:
+    if isinstance(inferred, (T.IntegerType, T.LongType, T.DoubleType)):
+        return inferred
+    return T.DoubleType() if isinstance(inferred, T.DecimalType) else T.StringType()

@@ -1,34 +1,22 @@
-"""Loading the lake's input tables (one Parquet dataset per table) and catalog tables."""
+"""Loading the lake's input tables (one Parquet dataset per table)."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Redistribute ``df`` over at least ``min_partitions`` tasks (default: the session's cores) if it has fewer.
+def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
-    A small dataset stored as one Parquet row group is read by a single task, which leaves row-level work such as
-    parsing and casting on one core. Large inputs already arrive in many splits and pass through unchanged.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
 
-
-def load(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
-    """The table ``name`` stored as ``<tables_dir>/<name>.parquet``.
-
-    With ``spread_rows`` a table read in fewer splits than the session has cores is redistributed first; use it for
-    large tables that feed row-level work such as parsing and casting.
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if spread_rows else df
-
-
-def scan_table(spark: SparkSession, qualified_name: str) -> DataFrame:
-    """A catalog table by name (``db.table``), with its declared schema and partition columns."""
-    from strata.catalog import scan_table as scan
-
-    return scan(spark, qualified_name)
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet dataset at ``path``, or no rows if nothing was written there yet. Any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

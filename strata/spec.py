@@ -13,9 +13,6 @@ from pyspark.sql import types as T
 
 SPARK_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "double": T.DoubleType()}
 
-# Spec tables describe columns, so they stay small; a larger one is a mistake, not data.
-MAX_SPEC_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class ColumnSpec:
@@ -103,13 +100,10 @@ def spec_from_table(spec_rows: DataFrame, table_name: str) -> TableSpec:
     rows = (
         spec_rows.filter(spec_rows.table_name == table_name)
         .dropDuplicates(["table_name", "position"])
-        .limit(MAX_SPEC_ROWS + 1)
         .collect()
     )
     if not rows:
         raise ValueError(f"no column spec for table {table_name!r}")
-    if len(rows) > MAX_SPEC_ROWS:
-        raise ValueError(f"column spec for {table_name!r} has more than {MAX_SPEC_ROWS} rows")
     cols = []
     for r in rows:
         d = r.asDict()

@@ -7,7 +7,6 @@ from strata.catalog import Lake
 from strata.churn import CUSTOMERS
 from strata.session import new_scratch_dir, unique_suffix
 from strata.sinks.tables import overwrite_partitions, replace_table
-from strata.sources.avro import read_avro, write_avro
 from strata.sources.tables import load
 
 
@@ -57,24 +56,14 @@ def test_text_table_rewrite_keeps_only_second_input_and_exact_strings(spark, lak
     assert sorted(back.collect(), key=repr) == sorted(spark.createDataFrame(odd, "v string").collect(), key=repr)
 
 
-def test_avro_overwrite_and_partition_values(spark):
-    path = new_scratch_dir(spark, "avro")
-    rows = [("1", "One year"), ("2", ""), ("3", None), ("4", "a/b=c"), ("5", "two year ")]
-    df = spark.createDataFrame(rows, "id string, contract string")
-    write_avro(spark.createDataFrame([("0", "x")], "id string, contract string"), path, ["contract"])
-    write_avro(df, path, ["contract"])
-    back = {tuple(r) for r in read_avro(spark, path, "id string, contract string").collect()}
-    assert back == {("1", "One year"), ("2", None), ("3", None), ("4", "a/b=c"), ("5", "two year ")}
-
-
 def test_landing_rerun_replaces_rows(spark, sf0001, lake):
     raw = load(spark, sf0001, "churn_feed")
     catalog.reset_layer(spark, lake, jobs.RAW)
     table, loc = lake.table(jobs.RAW, CUSTOMERS.name), lake.table_location(jobs.RAW, CUSTOMERS.name)
     jobs.write_text_table(spark, raw.limit(10), table, loc)
-    jobs.promote_landing(spark, lake)
+    jobs.promote_landing(spark, lake, fmt="parquet")
     jobs.write_text_table(spark, raw, table, loc)
-    assert jobs.promote_landing(spark, lake).count() == raw.count()
+    assert jobs.promote_landing(spark, lake, fmt="parquet").count() == raw.count()
 
 
 def test_refinement_has_no_shuffle_and_no_python(spark, sf0001):
@@ -82,4 +71,4 @@ def test_refinement_has_no_shuffle_and_no_python(spark, sf0001):
 
     plan = validated(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("Exchange") <= 1
+    assert plan.count("Exchange") == 0

@@ -8,10 +8,9 @@ from strata.plans import storage as s
 from tests.conftest import assert_same_rows
 
 CASES = [
+    (s.all_tables_promoted, s.ALL_TABLES_PROMOTED_SQL),
     (s.text_table_round_trip, s.RAW_ROWS_SQL),
     (s.scanned_text_table, s.RAW_ROWS_SQL),
-    (s.avro_round_trip, q.LOWERCASED_SQL),
-    (s.partitioned_avro_round_trip, s.LANDING_ROWS_SQL),
     (s.promoted_landing, s.LANDING_ROWS_SQL),
     (s.landing_with_declared_types, s.LANDING_WITH_DECLARED_TYPES_SQL),
     (s.layer_differences, s.LAYER_DIFFERENCES_SQL),
@@ -26,7 +25,6 @@ CASES = [
     (s.reconciled_document_load, s.RECONCILED_DOCUMENT_LOAD_SQL),
     (s.first_then_last_batch, b.FIRST_THEN_LAST_BATCH_SQL),
     (s.declared_text_columns, s.DECLARED_TEXT_COLUMNS_SQL),
-    (s.declared_avro_columns, s.DECLARED_AVRO_COLUMNS_SQL),
     (s.declared_parquet_columns, s.DECLARED_PARQUET_COLUMNS_SQL),
 ]
 

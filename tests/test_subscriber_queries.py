@@ -26,6 +26,7 @@ CASES = [
     (s.feature_summary_by_contract, q.FEATURE_SUMMARY_BY_CONTRACT_SQL),
     (s.churn_rate_by_segment, q.CHURN_RATE_BY_SEGMENT_SQL),
     (s.churn_rate_by_tenure_band, q.CHURN_RATE_BY_TENURE_BAND_SQL),
+    (s.survival_by_contract, q.SURVIVAL_BY_CONTRACT_SQL),
 ]
 
 
