@@ -1,9 +1,9 @@
 """Language-model scores by context-tree weighting over bytes, beside an add-one word model.
 
 Each byte is coded as eight binary choices. A choice has one Krichevsky-Trofimov estimator for every context depth from
-0 to 3 bytes, and the tree mixes them: each node weighs its own estimate against that of its children by how well either
-codes the whole training text. Context bytes fall into 32 classes (a-z, white space, digits, ASCII punctuation in two
-classes, first and later bytes of longer characters), so counts and model have a fixed size however large the corpus.
+0 to DEPTH bytes, and the tree mixes them: each node weighs its own estimate against that of its children by how well
+either codes the whole training text. All contexts of the corpus are kept, so the tree grows with it. It is built level by
+level with grouped sums and joins, where no key has more than 256 rows of the level below.
 """
 
 from __future__ import annotations
@@ -12,119 +12,139 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.arrays import IS_SPACE, PIECE_BYTES, Hasher, pieces, sums_by_text, word_spans
 from strata.llm.storage import saved
 
-DEPTH = 3
-CLASSES = 32
-CONTEXTS = CLASSES**DEPTH
-CELLS = CONTEXTS * 256
-#: Words are sent to all tasks if they make up at least this share of all training words: at most so many exist.
-SENT_WORDS = 1 << 22
+DEPTH = 5
+#: Words (and cells) are sent to all tasks if they make up at least this share of all training words (or bytes), so that
+#: at most so many of either exist.
+SENT = 1 << 21
 
-_CLASS = np.full(256, 28)
-_CLASS[[*range(97, 123)]] = np.arange(26)
-_CLASS[IS_SPACE] = 26
-_CLASS[[*range(48, 58)]] = 27
-_CLASS[[*b".,;:!?'\"-"]] = 29
-_CLASS[128:192], _CLASS[192:] = 30, 31
+_AS_CONTEXT = np.arange(256)
+_AS_CONTEXT[IS_SPACE] = 32
 
 
 def cells(text: str | None) -> Iterator[np.ndarray]:
-    """For every byte of the lower-cased text and its end (a zero byte): context and byte as one number. Before the
-    text stands white space."""
+    """For every byte of the lower-cased text and its end (a zero byte), one number: the DEPTH bytes before it, the nearest
+    one highest, and the byte itself lowest. Before the text stand spaces, and any white space counts as one."""
     data = b" " * DEPTH + (text or "").encode().lower() + b"\0"
     for first in range(DEPTH, len(data), PIECE_BYTES):
         part = np.frombuffer(data[first - DEPTH : first + PIECE_BYTES], np.uint8)
-        known, n = _CLASS[part], len(part) - DEPTH
-        yield ((known[2 : 2 + n] * CLASSES + known[1 : 1 + n]) * CLASSES + known[:n]) * 256 + part[DEPTH:]
+        before, cell = _AS_CONTEXT[part], part[DEPTH:].astype(np.int64)
+        for back in range(1, DEPTH + 1):
+            cell |= before[DEPTH - back : len(part) - back] << 8 * (DEPTH + 1 - back)
+        yield cell
 
 
-def _word_counts(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for piece in pieces(texts, lower=True):
-        yield np.unique(Hasher(piece.data).spans(*word_spans(piece.data)), return_counts=True)
+def _word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of words, from 0 up. The keys of cells are below 0."""
+    return (Hasher(data).spans(starts, ends) >> np.uint64(1)).view(np.int64)
 
 
-def _counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of words, and at the end of the task of cells (as negative keys, -1 - cell)."""
-    seen = np.zeros(CELLS, np.int64)
+def _counted(keys: list[np.ndarray]) -> pd.DataFrame:
+    found, n = np.unique(np.concatenate(keys), return_counts=True)
+    return pd.DataFrame({"key": found, "n": n})
+
+
+def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for piece in pieces(frame["text"], lower=True):
+            yield _counted([_word_keys(piece.data, *word_spans(piece.data))])
+
+
+def _count_cells(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    waiting, size = [], 0
     for frame in frames:
-        for words, n in _word_counts(frame["text"]):
-            yield pd.DataFrame({"word": True, "key": words.view(np.int64), "n": n})
-        waiting, size = [], 0
         for text in frame["text"]:
             for part in cells(text):
                 waiting.append(part)
                 size += len(part)
-            if size > 4 * PIECE_BYTES:
-                seen += np.bincount(np.concatenate(waiting), minlength=CELLS)
-                waiting, size = [], 0
-        if waiting:
-            seen += np.bincount(np.concatenate(waiting), minlength=CELLS)
-    used = np.flatnonzero(seen)
-    yield pd.DataFrame({"word": False, "key": used, "n": seen[used]})
+                if size > 4 * PIECE_BYTES:
+                    yield _counted(waiting)
+                    waiting, size = [], 0
+    if waiting:
+        yield _counted(waiting)
 
 
-def _log_gamma(x: np.ndarray) -> np.ndarray:
+def _log_gamma(x: Column) -> Column:
     """Stirling's series, seven places further up."""
-    z = x + 7
-    product = np.ones_like(x)
-    for k in range(7):
+    z, product = x + 7, x
+    for k in range(1, 7):
         product = product * (x + k)
-    return (z - 0.5) * np.log(z) - z + 0.5 * np.log(2 * np.pi) + 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5) - np.log(product)
-
-
-def _choices(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones seen at each of the 255 binary choices that make a byte, by level, from counts of bytes."""
-    zeros, ones = [], []
-    for level in range(8):
-        half = counts.reshape(len(counts), 2 << level, -1).sum(2)
-        zeros.append(half[:, ::2])
-        ones.append(half[:, 1::2])
-    return np.hstack(zeros).astype(float), np.hstack(ones).astype(float)
-
-
-def _estimate(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Krichevsky-Trofimov: log probability of all choices seen, and the chance that the next one is a one."""
-    a, b = _choices(counts)
-    seen = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - np.log(np.pi) - _log_gamma(a + b + 1)
-    return np.where(a + b > 0, seen, 0.0), (b + 0.5) / (a + b + 1)
-
-
-def _weigh(own: np.ndarray, chance: np.ndarray, below: np.ndarray, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mixes nodes with their children, of which each node has CLASSES: log probability, and chances for every context."""
-    children = below.reshape(len(own), CLASSES, 255).sum(1)
-    mixed = np.logaddexp(own, children) - np.log(2)
-    share = np.exp(own - np.log(2) - mixed)[:, None]
-    return mixed, (share * chance[:, None] + (1 - share) * chances.reshape(len(own), -1, 255)).reshape(-1, 255)
-
-
-def build(counts: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte in each context, from the counts of all cells."""
-    counts = counts.reshape(CLASSES, -1, 256)
-    tops, chances = [], []
-    for part in counts:  # the subtrees of the latest byte, one after the other to save memory
-        mixed, chance = _estimate(part)
-        for depth in range(DEPTH - 1, 0, -1):
-            own, own_chance = _estimate(part.reshape(CLASSES ** (depth - 1), -1, 256).sum(1))
-            mixed, chance = _weigh(own, own_chance, mixed, chance)
-        tops.append(mixed)
-        chances.append(chance.astype(np.float32))
-    own, own_chance = _estimate(counts.sum((0, 1))[None])
-    children = np.vstack(tops).sum(0)
-    share = np.exp(own - np.logaddexp(own, children))
-    logs = np.empty((CLASSES, CONTEXTS // CLASSES, 256), np.float32)
-    for k, chance in enumerate(chances):
-        ones = share * own_chance + (1 - share) * chance
-        total = np.zeros((len(ones), 1))
-        for level in range(8):
-            one = ones[:, (1 << level) - 1 : (2 << level) - 1]
-            total = np.stack([total + np.log10(1 - one), total + np.log10(one)], 2).reshape(len(ones), -1)
-        logs[k] = total
-    return logs.ravel()
+    return (z - 0.5) * F.log(z) - z + float(0.5 * np.log(2 * np.pi)) + 1 / (12 * z) - 1 / (360 * z * z * z) - F.log(product)
+
+
+def _estimated(nodes: DataFrame) -> DataFrame:
+    """Adds the Krichevsky-Trofimov estimate of ``zeros`` and ``ones``: ``own``, the log probability of all choices seen,
+    and ``chance``, that the next one is a one; NULL where none was seen."""
+    a, b = F.col("zeros"), F.col("ones")
+    own = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - float(np.log(np.pi)) - _log_gamma(a + b + 1.0)
+    return nodes.select("*", F.when(a + b > 0, own).otherwise(0.0).alias("own"), F.when(a + b > 0, (b + 0.5) / (a + b + 1)).alias("chance"))
+
+
+def _choices(counts: DataFrame) -> DataFrame:
+    """The eight binary choices of each cell. ``node`` is the context and, as its lowest byte, the choices made before."""
+    levels = counts.select("key", "n", F.col("key").bitwiseAND(255).alias("byte"), F.explode(F.array(*map(F.lit, range(8)))).alias("level"))
+    node = F.expr("key - byte + shiftright(byte + 256, 8 - level)")
+    return levels.select("key", "n", node.alias("node"), F.expr("shiftright(byte, 7 - level) & 1").alias("one"))
+
+
+def _above(node: str) -> Column:
+    """The same choice in the context that is one byte shorter."""
+    return F.expr(f"shiftleft(shiftright({node}, 16), 8) | ({node} & 255)")
+
+
+def cell_scores(counts: DataFrame) -> DataFrame:
+    """``key``, ``n`` and ``score``, the log10 probability of the cell's byte in its context, for every row of ``counts``.
+
+    Cells that were not seen in training have ``n`` 0. Where a context is new, the longest known one decides.
+    """
+    choices = _choices(counts)
+    ones = F.sum(F.col("n") * F.col("one"))
+    deepest = choices.groupBy("node").agg((F.sum("n") - ones).alias("zeros"), ones.alias("ones"))
+    levels = [saved(_estimated(deepest).select("*", F.col("own").alias("mixed"), F.lit(1.0).alias("share")))]
+    for _ in range(DEPTH):
+        merged = levels[0].groupBy(_above("node").alias("node")).agg(
+            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below")
+        )
+        share = 1 / (1 + F.exp(F.col("below") - F.col("own")))
+        larger = F.greatest("own", "below")
+        mixed = larger + F.log1p(F.exp(F.least("own", "below") - larger)) - float(np.log(2))
+        levels.insert(0, saved(_estimated(merged).select("*", mixed.alias("mixed"), share.alias("share")).drop("below")))
+
+    chance = F.coalesce("chance", F.lit(0.5))
+    path = levels[0].select("node", chance.alias("chance"), (F.col("share") * chance).alias("sum"), (1 - F.col("share")).alias("rest"))
+    for depth, level in enumerate(levels[1:]):
+        upper = path.select(F.col("node").alias("upper"), F.col("chance").alias("known"), "sum", "rest")
+        upper = F.broadcast(upper) if depth < 2 else upper  # at most 255 nodes, and 256 times as many
+        chance = F.coalesce("chance", "known")
+        path = level.join(upper, _above("node") == F.col("upper")).select(
+            "node",
+            chance.alias("chance"),
+            (F.col("sum") + F.col("rest") * F.col("share") * chance).alias("sum"),
+            (F.col("rest") * (1 - F.col("share"))).alias("rest"),
+        )
+    score = F.sum(F.log10(F.when(F.col("one") == 1, F.col("sum")).otherwise(1 - F.col("sum"))))
+    return choices.join(path.select("node", "sum"), "node").groupBy("key").agg(F.first("n").alias("n"), score.alias("score"))
+
+
+class _Known:
+    """Values of the keys that were sent to all tasks."""
+
+    def __init__(self, rows: DataFrame):
+        sent = rows.toArrow().sort_by("key")
+        self.keys, self.values = sent["key"].to_numpy(), sent["value"].to_numpy()
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the ``keys`` are known, and the values of those."""
+        if not len(self.keys):
+            return np.zeros(len(keys), bool), np.zeros(0)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        hit = self.keys[at] == keys
+        return hit, self.values[at[hit]]
 
 
 def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -135,50 +155,57 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id") -> Da
     there; ``base_score``: log10 probability by add-one word counts. NULL texts count as empty. Rows of equal id and text
     are each returned. Other columns are left out.
 
-    Frequent words, a bounded number, are sent to all tasks; the others are looked up by a join on the word, where by
-    their rarity none is a hot key.
+    Frequent words and cells, a bounded number, are sent to all tasks; the others are looked up by a join on their key,
+    where by their rarity none is a hot key.
     """
     context = docs.sparkSession.sparkContext
-    counts = saved(
-        training.select("text").mapInPandas(_counts, "word boolean, key long, n long").groupBy("word", "key").agg(F.sum("n").alias("n"))
-    )
-    words = counts.where("word").select(F.col("key").alias("hash"), "n")
+    learnt, kind = training.select(F.col("text").cast("string").alias("text")), "key long, n long"
+    words = saved(learnt.mapInPandas(_count_words, kind).groupBy("key").agg(F.sum("n").alias("n")))
     ends = training.count()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     train_tokens, distinct = total + ends, distinct + (ends > 0)
-    frequent = F.col("n") * SENT_WORDS >= total
-    sent = words.where(frequent).orderBy("hash").toArrow()
-    known = sent["hash"].to_numpy(), sent["n"].to_numpy()
-    seen = counts.where("not word").select("key", "n").toArrow()  # at most CELLS rows
-    grams = np.zeros(CELLS, np.int64)
-    grams[seen["key"].to_numpy()] = seen["n"].to_numpy()
-    model = context.broadcast((build(grams), *known))
     end_score = float(np.log10(ends + 1))
 
+    own = docs.select(F.col("text").cast("string").alias("text")).mapInPandas(_count_cells, kind).select("key", F.lit(0).cast("long").alias("n"))
+    counts = saved(learnt.mapInPandas(_count_cells, kind).union(own).groupBy("key").agg(F.sum("n").alias("n")))
+    bytes_learnt = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    tree = saved(cell_scores(counts))
+
+    points = words.select("key", F.log10(F.col("n") + 1).alias("value"), (F.col("n") * SENT >= total).alias("sent")).union(
+        tree.select(-1 - F.col("key"), "score", (F.col("n") * SENT >= max(1, bytes_learnt)))
+    )
+    frequent = points.where("sent").select("key", "value")
+    model = context.broadcast((_Known(frequent.where("key >= 0")), _Known(frequent.where("key < 0").select((-1 - F.col("key")).alias("key"), "value"))))
+
     def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        logs, hashes, n = model.value
-        points = np.log10(n + 1.0)
+        known_words, known_cells = model.value
         for frame in frames:
             size = len(frame)
             tokens, found, base = np.ones(size, np.int64), np.full(size, int(ends > 0)), np.full(size, end_score)
             rare = [[] for _ in range(size)]
             for piece in pieces(frame["text"], lower=True):
                 starts, stops = word_spans(piece.data)
-                spans = Hasher(piece.data).spans(starts, stops).view(np.int64)
-                at = np.minimum(np.searchsorted(hashes, spans), max(0, len(hashes) - 1))
-                hit = hashes[at] == spans if len(hashes) else np.zeros(len(spans), bool)
-                np.add.at(tokens, piece.owners, sums_by_text(np.ones(len(spans)), starts, piece).astype(np.int64))
+                keys = _word_keys(piece.data, starts, stops)
+                hit, values = known_words.look_up(keys)
+                np.add.at(tokens, piece.owners, sums_by_text(np.ones(len(keys)), starts, piece).astype(np.int64))
                 np.add.at(found, piece.owners, sums_by_text(hit, starts, piece).astype(np.int64))
-                np.add.at(base, piece.owners, sums_by_text(points[at[hit]], starts[hit], piece))
+                np.add.at(base, piece.owners, sums_by_text(values, starts[hit], piece))
                 cuts = np.searchsorted(starts[~hit], piece.ends)
-                for owner, part in zip(piece.owners, np.split(spans[~hit], cuts[:-1]), strict=True):
+                for owner, part in zip(piece.owners, np.split(keys[~hit], cuts[:-1]), strict=True):
                     rare[owner].append(part)
+            chance, n_bytes = np.zeros(size), np.zeros(size, np.int64)
+            for owner, text in enumerate(frame["text"]):
+                for part in cells(text):
+                    hit, values = known_cells.look_up(part)
+                    chance[owner] += values.sum()
+                    n_bytes[owner] += len(part)
+                    rare[owner].append(-1 - part[~hit])
             yield pd.DataFrame(
                 {
                     "id": frame["id"],
                     "version": frame["version"],
-                    "n_bytes": [len((t or "").encode()) for t in frame["text"]],
-                    "score": [sum(float(logs[part].sum(dtype=np.float64)) for part in cells(t)) for t in frame["text"]],
+                    "n_bytes": n_bytes,
+                    "score": chance,
                     "n_tokens": tokens,
                     "n_known": found,
                     "base": base,
@@ -186,27 +213,33 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id") -> Da
                 }
             )
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(id_column, "text").alias("version"), F.col("text").cast("string").alias("text"))
+    id_type = docs.schema[id_column].dataType.simpleString()
+    texts = docs.select(F.col(id_column).cast("string").alias("id"), F.xxhash64(id_column, "text").alias("version"), F.col("text").cast("string").alias("text"))
     rows = saved(
-        texts.select(F.col("id").cast("string").alias("id"), "version", "text").mapInPandas(
+        texts.mapInPandas(
             scored, "id string, version long, n_bytes long, score double, n_tokens long, n_known long, base double, rare array<long>"
         )
     )
+    is_word = F.col("key") >= 0
     looked_up = (
         rows.dropDuplicates(["version"])
-        .select("version", F.explode("rare").alias("hash"))
-        .join(words.where(~frequent), "hash")
+        .select("version", F.explode("rare").alias("key"))
+        .join(points.where("not sent").select("key", "value"), "key")
         .groupBy("version")
-        .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"))
+        .agg(
+            F.count_if(is_word).alias("more_known"),
+            F.sum(F.when(is_word, F.col("value")).otherwise(0.0)).alias("more_base"),
+            F.sum(F.when(is_word, 0.0).otherwise(F.col("value"))).alias("more_score"),
+        )
     )
-    chance = F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(max(1, train_tokens + distinct)))
+    base = F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(max(1, train_tokens + distinct)))
+    chance = F.col("score") + F.coalesce("more_score", F.lit(0.0))
     return rows.join(looked_up, "version", "left").select(
-        F.col("id").cast(kind).alias(id_column),
+        F.col("id").cast(id_type).alias(id_column),
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        chance.alias("base_score"),
-        "score",
-        (-F.col("score") * float(np.log2(10)) / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
+        base.alias("base_score"),
+        chance.alias("score"),
+        (-chance * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"),
     )
