@@ -21,7 +21,7 @@ from strata.llm.storage import saved
 DEPTH = 5
 #: Words (and cells) are sent to all tasks if they make up at least this share of all training words (or bytes), so that
 #: at most so many of either exist.
-SENT = 1 << 21
+SENT = 1 << 23
 
 _AS_CONTEXT = np.arange(256)
 _AS_CONTEXT[IS_SPACE] = 32
@@ -44,29 +44,27 @@ def _word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return (Hasher(data).spans(starts, ends) >> np.uint64(1)).view(np.int64)
 
 
-def _counted(keys: list[np.ndarray]) -> pd.DataFrame:
+def _counted(keys: list[np.ndarray], learnt: bool = True) -> pd.DataFrame:
     found, n = np.unique(np.concatenate(keys), return_counts=True)
-    return pd.DataFrame({"key": found, "n": n})
+    return pd.DataFrame({"key": found, "n": n * learnt})
 
 
-def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts of words and cells in the texts to learn from; cells of the other texts come with a count of 0."""
+    waiting, size = {True: [], False: []}, {True: 0, False: 0}
     for frame in frames:
-        for piece in pieces(frame["text"], lower=True):
+        for piece in pieces(frame["text"][frame["learnt"]], lower=True):
             yield _counted([_word_keys(piece.data, *word_spans(piece.data))])
-
-
-def _count_cells(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    waiting, size = [], 0
-    for frame in frames:
-        for text in frame["text"]:
+        for text, learnt in zip(frame["text"], frame["learnt"], strict=True):
             for part in cells(text):
-                waiting.append(part)
-                size += len(part)
-                if size > 4 * PIECE_BYTES:
-                    yield _counted(waiting)
-                    waiting, size = [], 0
-    if waiting:
-        yield _counted(waiting)
+                waiting[learnt].append(-1 - part)
+                size[learnt] += len(part)
+                if size[learnt] > 4 * PIECE_BYTES:
+                    yield _counted(waiting[learnt], learnt)
+                    waiting[learnt], size[learnt] = [], 0
+    for learnt, parts in waiting.items():
+        if parts:
+            yield _counted(parts, learnt)
 
 
 def _log_gamma(x: Column) -> Column:
@@ -131,24 +129,37 @@ def cell_scores(counts: DataFrame) -> DataFrame:
     return choices.join(path.select("node", "sum"), "node").groupBy("key").agg(F.first("n").alias("n"), score.alias("score"))
 
 
+def _sent(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order, and their values."""
+    found = rows.toArrow().sort_by("key")
+    return found["key"].to_numpy(), found["value"].to_numpy()
+
+
 class _Known:
-    """Values of the keys that were sent to all tasks."""
+    """Values by key. Most keys are found in their own slot of a table, the others by binary search."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.keys, self.values = keys, values
+        self.shift = np.uint64(62 - max(1, len(keys)).bit_length())
+        self.slots = np.zeros(1 << int(np.uint64(64) - self.shift), np.int32)
+        self.slots[self._slot(keys)] = np.arange(len(keys))
 
-    def __init__(self, rows: DataFrame):
-        sent = rows.toArrow().sort_by("key")
-        self.keys, self.values = sent["key"].to_numpy(), sent["value"].to_numpy()
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).view(np.int64)
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the ``keys`` are known, and the values of those."""
         if not len(self.keys):
             return np.zeros(len(keys), bool), np.zeros(0)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        at = self.slots[self._slot(keys)]
+        others = np.flatnonzero(self.keys[at] != keys)
+        at[others] = np.minimum(np.searchsorted(self.keys, keys[others]), len(self.keys) - 1)
         hit = self.keys[at] == keys
         return hit, self.values[at[hit]]
 
 
-def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """One row per document of ``docs``: its id and these columns, learnt from the whole texts of ``training``.
+def score(docs: DataFrame, learnt: Column, id_column: str = "doc_id") -> DataFrame:
+    """One row per document of ``docs``: its id and these columns, learnt from the whole texts of those that are ``learnt``.
 
     ``score``: log10 probability of the text and its end by the context tree; ``bits_per_byte``: its code length;
     ``n_tokens``: lower-cased words, and one end; ``n_known``: tokens seen in training; ``train_tokens``: their number
@@ -159,26 +170,24 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id") -> Da
     where by their rarity none is a hot key.
     """
     context = docs.sparkSession.sparkContext
-    learnt, kind = training.select(F.col("text").cast("string").alias("text")), "key long, n long"
-    words = saved(learnt.mapInPandas(_count_words, kind).groupBy("key").agg(F.sum("n").alias("n")))
-    ends = training.count()
+    texts = docs.select(F.col("text").cast("string").alias("text"), F.coalesce(learnt, F.lit(False)).alias("learnt"))
+    counts = saved(texts.mapInPandas(_count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    words, grams = counts.where("key >= 0"), counts.where("key < 0").select((-1 - F.col("key")).alias("key"), "n")
+    ends = docs.where(learnt).count()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     train_tokens, distinct = total + ends, distinct + (ends > 0)
     end_score = float(np.log10(ends + 1))
-
-    own = docs.select(F.col("text").cast("string").alias("text")).mapInPandas(_count_cells, kind).select("key", F.lit(0).cast("long").alias("n"))
-    counts = saved(learnt.mapInPandas(_count_cells, kind).union(own).groupBy("key").agg(F.sum("n").alias("n")))
-    bytes_learnt = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    tree = saved(cell_scores(counts))
+    bytes_learnt = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    tree = saved(cell_scores(grams))
 
     points = words.select("key", F.log10(F.col("n") + 1).alias("value"), (F.col("n") * SENT >= total).alias("sent")).union(
         tree.select(-1 - F.col("key"), "score", (F.col("n") * SENT >= max(1, bytes_learnt)))
     )
     frequent = points.where("sent").select("key", "value")
-    model = context.broadcast((_Known(frequent.where("key >= 0")), _Known(frequent.where("key < 0").select((-1 - F.col("key")).alias("key"), "value"))))
+    model = context.broadcast((_sent(frequent.where("key >= 0")), _sent(frequent.where("key < 0"))))
 
     def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known_words, known_cells = model.value
+        known_words, known_cells = (_Known(*sent) for sent in model.value)
         for frame in frames:
             size = len(frame)
             tokens, found, base = np.ones(size, np.int64), np.full(size, int(ends > 0)), np.full(size, end_score)
@@ -196,10 +205,11 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id") -> Da
             chance, n_bytes = np.zeros(size), np.zeros(size, np.int64)
             for owner, text in enumerate(frame["text"]):
                 for part in cells(text):
+                    part = -1 - part
                     hit, values = known_cells.look_up(part)
                     chance[owner] += values.sum()
                     n_bytes[owner] += len(part)
-                    rare[owner].append(-1 - part[~hit])
+                    rare[owner].append(part[~hit])
             yield pd.DataFrame(
                 {
                     "id": frame["id"],

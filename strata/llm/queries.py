@@ -85,7 +85,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document by models of the documents outside the held-out fold."""
     docs = table(spark, tables_dir, "documents")
     held_out = is_held_out("doc_id", TRAINING_FOLDS)
-    return context_tree.score(docs, docs.where(~held_out)).select(
+    return context_tree.score(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
 

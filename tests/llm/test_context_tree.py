@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import context_tree
 from tests.llm.texts import documents, odd_texts, prose
@@ -17,13 +18,13 @@ def tokens(text):
 def test_word_model_matches_brute_force_however_few_words_are_sent(spark, monkeypatch):
     texts = odd_texts() + ["never seen words here", odd_texts()[5]]
     docs = documents(spark, texts)
-    learnt = [i for i in range(len(texts)) if i % 3]
+    learnt = [i for i in range(len(texts)) if i % 3] + [5]
     seen = Counter(w for i in learnt for w in [*tokens(texts[i]), None])
     total, distinct = sum(seen.values()), len(seen)
     scores = []
-    for sent in (1 << 21, 12):
+    for sent in (1 << 23, 12):
         monkeypatch.setattr(context_tree, "SENT", sent)
-        rows = context_tree.score(docs.union(docs.where("doc_id = 5")), docs.where("doc_id % 3 > 0")).collect()
+        rows = context_tree.score(docs.union(docs.where("doc_id = 5")), F.expr("doc_id % 3 > 0")).collect()
         assert len(rows) == len(texts) + 1
         for r in rows:
             own = [*tokens(texts[r.doc_id]), None]
@@ -113,12 +114,12 @@ def test_probabilities_of_all_bytes_sum_to_one(spark):
 
 def test_familiar_text_codes_shorter_than_random_letters(spark):
     odd = " ".join("".join(x) for x in list(product("qxzj", repeat=4))[:100])
-    docs = documents(spark, [prose(400, 1), odd])
-    rows = {r.doc_id: r.bits_per_byte for r in context_tree.score(docs, documents(spark, [prose(3000, 2)])).collect()}
+    docs = documents(spark, [prose(400, 1), odd, prose(3000, 2)])
+    rows = {r.doc_id: r.bits_per_byte for r in context_tree.score(docs, F.col("doc_id") == 2).collect()}
     assert rows[0] < 2 < rows[1]
 
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     empty = documents(spark, [])
-    assert context_tree.score(empty, empty).count() == 0
-    assert context_tree.score(documents(spark, ["a b", None]), empty).count() == 2
+    assert context_tree.score(empty, F.lit(True)).count() == 0
+    assert context_tree.score(documents(spark, ["a b", None]), F.lit(False)).count() == 2
