@@ -83,6 +83,17 @@ def _estimated(nodes: DataFrame) -> DataFrame:
     return nodes.select("*", F.when(a + b > 0, own).otherwise(0.0).alias("own"), F.when(a + b > 0, (b + 0.5) / (a + b + 1)).alias("chance"))
 
 
+def _weighed(nodes: DataFrame) -> DataFrame:
+    """Adds ``mixed``, the log probability of the node's subtree, and ``share``, the weight of its own estimate there.
+    ``below`` is the sum of its children's ``mixed``; the deepest nodes have none."""
+    nodes = _estimated(nodes)
+    if "below" not in nodes.columns:
+        return nodes.select("*", F.col("own").alias("mixed"), F.lit(1.0).alias("share"))
+    larger = F.greatest("own", "below")
+    mixed = larger + F.log1p(F.exp(F.least("own", "below") - larger)) - float(np.log(2))
+    return nodes.select("*", mixed.alias("mixed"), (1 / (1 + F.exp(F.col("below") - F.col("own")))).alias("share"))
+
+
 def _choices(counts: DataFrame) -> DataFrame:
     """The eight binary choices of each cell. ``node`` is the context and, as its lowest byte, the choices made before."""
     levels = counts.select("key", "n", F.col("key").bitwiseAND(255).alias("byte"), F.explode(F.array(*map(F.lit, range(8)))).alias("level"))
@@ -103,15 +114,12 @@ def cell_scores(counts: DataFrame) -> DataFrame:
     choices = _choices(counts)
     ones = F.sum(F.col("n") * F.col("one"))
     deepest = choices.groupBy("node").agg((F.sum("n") - ones).alias("zeros"), ones.alias("ones"))
-    levels = [saved(_estimated(deepest).select("*", F.col("own").alias("mixed"), F.lit(1.0).alias("share")))]
+    levels = [_weighed(saved(deepest))]
     for _ in range(DEPTH):
         merged = levels[0].groupBy(_above("node").alias("node")).agg(
             F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below")
         )
-        share = 1 / (1 + F.exp(F.col("below") - F.col("own")))
-        larger = F.greatest("own", "below")
-        mixed = larger + F.log1p(F.exp(F.least("own", "below") - larger)) - float(np.log(2))
-        levels.insert(0, saved(_estimated(merged).select("*", mixed.alias("mixed"), share.alias("share")).drop("below")))
+        levels.insert(0, _weighed(saved(merged)))
 
     chance = F.coalesce("chance", F.lit(0.5))
     path = levels[0].select("node", chance.alias("chance"), (F.col("share") * chance).alias("sum"), (1 - F.col("share")).alias("rest"))
