@@ -133,8 +133,15 @@ def cell_scores(counts: DataFrame) -> DataFrame:
             (F.col("sum") + F.col("rest") * F.col("share") * chance).alias("sum"),
             (F.col("rest") * (1 - F.col("share"))).alias("rest"),
         )
-    score = F.sum(F.log10(F.when(F.col("one") == 1, F.col("sum")).otherwise(1 - F.col("sum"))))
-    return choices.join(path.select("node", "sum"), "node").groupBy("key").agg(F.first("n").alias("n"), score.alias("score"))
+    choice, byte = F.col("node").bitwiseAND(255), F.col("key").bitwiseAND(255)
+    by_context = path.groupBy((F.col("node") - choice).alias("context")).agg(
+        F.map_from_entries(F.collect_list(F.struct(choice, "sum"))).alias("chances")  # 255 at most
+    )
+    score = F.lit(0.0)
+    for level in range(8):
+        one = F.try_element_at("chances", F.shiftright(byte + 256, 8 - level))
+        score += F.log10(F.when(F.shiftright(byte, 7 - level).bitwiseAND(1) == 1, one).otherwise(1 - one))
+    return counts.join(by_context, F.col("key") - byte == F.col("context")).select("key", "n", score.alias("score"))
 
 
 def _sent(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
