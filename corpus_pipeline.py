@@ -21,17 +21,14 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(first.withColumnRenamed("doc_id", "_first"), F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
-    return kept.dropDuplicates(["doc_id"]).select(docs.columns)
+    return simhash.one_of_each(docs)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without any passage of the benchmark."""
-    found = decontaminate.find_overlap(docs, table(spark, tables_dir, "benchmark")).where("n_hit > 0")
-    leaked = found.select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("_leaked")), "left_anti").select(docs.columns)
+    """Documents without any passage of the benchmark. Ids can be NULL or repeat, so id and text tell documents apart."""
+    rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("version")))
+    found = decontaminate.find_overlap(rows, table(spark, tables_dir, "benchmark"), id_column="_row").where("n_hit > 0")
+    return rows.join(found.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

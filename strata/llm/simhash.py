@@ -152,16 +152,33 @@ def similar_fingerprints(codes: DataFrame, most: int = MOST_BITS) -> DataFrame:
     return sets.select("codes").mapInPandas(lambda frames: _links(frames, most), "a long, b long").distinct()
 
 
+def _rooted(codes: DataFrame, most: int) -> DataFrame:
+    """``codes``, one row per fingerprint, with ``root``: the fingerprint that stands for its component."""
+    roots = connected_components(similar_fingerprints(codes.select("fingerprint"), most))
+    return codes.join(roots, codes["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most: int = MOST_BITS, id_column: str = "doc_id") -> DataFrame:
     """One row per document: id, ``fingerprint`` and ``component_id``, the smallest id among the documents it reaches by
     links of at most ``most`` differing bits. NULL, empty and blank texts have fingerprint 0 and are linked like others.
     A NULL id is never the smallest unless all are NULL. Other columns are left out."""
     coded = saved(with_fingerprints(docs.select(F.col(id_column).alias("id"), "text"), words).drop("text"))
-    codes = saved(coded.groupBy("fingerprint").agg(F.min("id").alias("first")))
-    roots = connected_components(similar_fingerprints(codes.select("fingerprint"), most))
-    rooted = codes.join(roots, codes["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
-    )
+    rooted = _rooted(saved(coded.groupBy("fingerprint").agg(F.min("id").alias("first"))), most)
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     members = rooted.join(least, "root").select("fingerprint", "component_id")
     return coded.join(members, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+
+
+def one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, most: int = MOST_BITS, id_column: str = "doc_id") -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest id, NULL last.
+
+    Rows are told apart by id and text, so ids that are NULL or stand for several texts lose no group.
+    """
+    unknown = F.col(id_column).isNull().alias("unknown")
+    row = F.struct(unknown, F.col(id_column).alias("id"), F.xxhash64("text").alias("version"))
+    coded = with_fingerprints(docs.select(row.alias("row"), "text"), words)
+    rooted = _rooted(saved(coded.groupBy("fingerprint").agg(F.min("row").alias("first"))), most)
+    first = rooted.groupBy("root").agg(F.min("first").alias("_row")).select("_row")
+    return docs.withColumn("_row", row).join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
