@@ -1,9 +1,10 @@
 """License scan: min-hash bands over overlapping text windows retrieve notices, exact shingle containment confirms them.
 
 Text and notices are cut into shingles of five words. A notice of WINDOW shingles or more is retrieved by windows of that
-size: every one of the notice's, against every second, half-overlapping one of the document. Two windows with a share J
-of common shingles meet in one of BANDS one-row bands with probability 1 - (1 - J) ** BANDS: 0.998 at J = 0.8, and an
-unchanged notice always. Shorter notices are retrieved by windows of one shingle, for which all bands agree.
+size: the notice's against every second, half-overlapping one of the document, and its last. Two windows with a share J
+of common shingles meet in one of BANDS one-row bands with probability 1 - (1 - J) ** BANDS or more: 0.998 at J = 0.8, and
+an unchanged notice always. Shorter notices are retrieved by windows of one shingle, for which all bands agree. Of a long
+license text, RUNS stretches spread over it are looked up, of which one is enough.
 """
 
 from __future__ import annotations
@@ -11,12 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import lower_ascii, split_words, whole_text
+from strata.llm.decontaminate import normal_words
+from strata.llm.storage import saved
+from strata.llm.words import whole_text
 
 SHINGLE_WORDS = 5
 WINDOW = 8
 BANDS = 4
 LEAST = 0.8
+STEP = WINDOW // 2
+RUNS = 32
 
 #: Notices as they stand at the head or foot of texts, with SPDX identifiers.
 NOTICES = {
@@ -29,7 +34,10 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 
-_SEEDS = (0, 0x243F6A8885A308D3, 0x13198A2E03707344, 0x2438D31319A2E037)[:BANDS]
+TEMPLATES = [*NOTICES.items()]
+
+#: The first two bits differ, so that each band prefers other shingles.
+_SEEDS = (0x05A308D313198A2E, 0x4370734424385F31, -0x5BC0957A7774F72D, -0x2CECE675D1FC8F8C)[:BANDS]
 
 
 def _shingles(words: str) -> Column:
@@ -43,16 +51,29 @@ def _single(shingles: str) -> Column:
     return F.transform(shingles, lambda h, i: F.struct(F.lit(-1).alias("band"), h.alias("least"), i.alias("at")))
 
 
-def _banded(shingles: str, step: int) -> Column:
-    """For every window, one every ``step`` shingles: the least hash under each band's seed."""
-    last = F.size(shingles) - WINDOW
+def _banded(shingles: str, starts: Column) -> Column:
+    """For the windows at ``starts``: the least hash under each band's seed. Fewer than WINDOW shingles are one window."""
 
     def least(i: Column) -> Column:
         near = F.slice(shingles, i + 1, WINDOW)
         return F.array(*[_band(near, i, band) for band in range(BANDS)])
 
-    made = F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(step)), least))
-    return F.when(last >= 0, made).otherwise(F.slice(_single(shingles), 1, 0))
+    return F.when(F.size(shingles) > 0, F.flatten(F.transform(starts, least))).otherwise(F.slice(_single(shingles), 1, 0))
+
+
+def _last(shingles: str) -> Column:
+    return F.greatest(F.size(shingles) - WINDOW, F.lit(0))
+
+
+def _text_starts(shingles: str) -> Column:
+    """Every STEP shingles, and the last window."""
+    return F.concat(F.sequence(F.lit(0), _last(shingles), F.lit(STEP)), F.array(_last(shingles)))
+
+
+def _notice_starts(shingles: str) -> Column:
+    """RUNS stretches of STEP neighbouring windows, one of which a text's windows meet; all windows of short notices."""
+    apart = F.greatest(F.floor(_last(shingles) / RUNS).cast("int"), F.lit(STEP))
+    return F.filter(F.sequence(F.lit(0), _last(shingles)), lambda i: F.pmod(i, apart) < STEP)
 
 
 def _band(near: Column, i: Column, band: int) -> Column:
@@ -60,33 +81,44 @@ def _band(near: Column, i: Column, band: int) -> Column:
     return F.struct(F.lit(band).alias("band"), F.array_min(mixed).alias("least"), i.alias("at"))
 
 
-def scan(docs: DataFrame, notices: dict[str, str] = NOTICES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document and notice found: id, ``license``, ``places`` (sorted word offsets near which it stands) and
-    ``containment``, the largest share of the notice's shingles found in one place, LEAST or more.
+def scan(
+    docs: DataFrame, notices: list[tuple[str, str]] = TEMPLATES, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """One row per document and license found: id, ``license``, ``places`` (sorted word offsets near which it stands) and
+    ``containment``, the largest share of a notice's shingles found in one place, LEAST or more.
 
-    Words are split at white space and A-Z is lower-cased. NULL, empty and short texts hold no notice. Rows that repeat
-    give one row. Other columns are left out. ``notices`` is a stated list, small enough to send to every task.
+    Words are runs of letters and digits, and A-Z is lower-cased. Where notices of several licenses fit one place, the
+    best fit counts. NULL, empty and short texts hold no notice. Rows that repeat give one row. Other columns are left
+    out. ``notices``, pairs of license and wording, is a stated list, small enough to send to every task.
     """
     spark = docs.sparkSession
-    words = lambda c: split_words(lower_ascii(whole_text(F.col(c))))
-    templates = (
-        spark.createDataFrame(list(notices.items()), "license string, notice string")
-        .select("license", words("notice").alias("words"))
-        .select("license", F.array_distinct(_shingles("words")).alias("wanted"))
-        .where(F.size("wanted") > 0)
+    wordings = spark.createDataFrame([(n, *pair) for n, pair in enumerate(notices)], "notice int, license string, wording string")
+    cut = saved(wordings.select("notice", "license", normal_words(F.col("wording")).alias("words")))
+    templates = saved(cut.select("notice", "license", _shingles("words").alias("run"))).where(F.size("run") > 0)
+    keys = F.when(F.size("run") >= WINDOW, _banded("run", _notice_starts("run"))).otherwise(_single("run"))
+    retrieving = templates.select("notice", F.inline(keys)).select("notice", "band", "least").distinct()
+    wanted = templates.select("license", F.array_distinct("run").alias("wanted"), F.size("run").alias("length"))
+    alike = F.size(F.array_intersect("run", "wanted")) >= F.size(F.array_distinct("run")) / 2
+    rivals = saved(templates.drop("license").crossJoin(wanted).where(alike).select("notice", *wanted.columns))  # of each notice, and itself
+    texts = docs.select(
+        F.col(id_column).alias("id"), F.xxhash64(whole_text(F.col(text_column))).alias("version"), normal_words(F.col(text_column)).alias("words")
     )
-    keys = F.when(F.size("wanted") >= WINDOW, _banded("wanted", 1)).otherwise(_single("wanted"))
-    retrieving = templates.select("license", "wanted", F.inline(keys)).select("license", "wanted", "band", "least").distinct()
-    texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(whole_text(F.col(text_column))).alias("version"), words(text_column).alias("words"))
     hashed = texts.select("id", "version", _shingles("words").alias("shingles"))
-    windows = hashed.select("id", "version", "shingles", F.inline(F.concat(_single("shingles"), _banded("shingles", WINDOW // 2))))
-    first = F.greatest(F.col("at") - F.size("wanted"), F.lit(0))
-    around = F.slice("shingles", first + 1, 2 * F.size("wanted") + WINDOW)
+    windows = hashed.select(
+        "id", "version", "shingles", F.inline(F.concat(_single("shingles"), _banded("shingles", _text_starts("shingles"))))
+    )
+    first = F.greatest(F.col("at") - F.col("length"), F.lit(0))
+    around = F.slice("shingles", first + 1, 2 * F.col("length") + WINDOW)
     share = F.size(F.array_intersect("wanted", around)) / F.size("wanted")
+    fits = F.collect_set(F.struct("containment", "license"))
     return (
         windows.join(F.broadcast(retrieving), ["band", "least"])
+        .join(F.broadcast(rivals), "notice")
         .select("id", "version", "license", "at", share.alias("containment"))
         .where(F.col("containment") >= LEAST)
+        .groupBy("id", "version", "at")
+        .agg(fits.alias("fits"), F.max("containment").alias("best"))
+        .select("id", "version", "at", F.inline(F.filter("fits", lambda f: f["containment"] == F.col("best"))))
         .groupBy("id", "version", "license")
         .agg(F.array_sort(F.collect_set("at")).alias("places"), F.max("containment").alias("containment"))
         .select(F.col("id").alias(id_column), "license", "places", "containment")

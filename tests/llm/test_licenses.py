@@ -1,3 +1,5 @@
+import numpy as np
+
 from strata.llm import licenses
 from tests.llm.texts import documents, odd_texts, prose
 
@@ -22,5 +24,21 @@ def test_notices_are_found_as_by_comparing_every_stretch(spark):
     assert len(rows) == len(want) > 15
 
 
+def found(spark, texts):
+    rows = licenses.scan(documents(spark, texts)).collect()
+    return [{r.license for r in rows if r.doc_id == i} for i in range(len(texts))]
+
+
+def test_notices_at_the_end_are_found_whatever_stands_before(spark):
+    cases = [(k, prose(n, n) + " " + licenses.NOTICES[k]) for k in ("CC-BY-4.0", "GPL-3.0-only") for n in range(20, 28)]
+    assert found(spark, [t for _, t in cases]) == [{k} for k, _ in cases]
+
+
+def test_bands_choose_different_shingles():
+    draw = np.random.default_rng(5).integers(-(1 << 63), (1 << 63) - 1, (2000, licenses.WINDOW))
+    chosen = np.stack([(draw ^ seed).argmin(1) for seed in licenses._SEEDS], 1)
+    assert np.mean([len(set(c)) for c in chosen]) > 3.3  # independent choices: 3.31
+
+
 def test_no_documents(spark):
     assert licenses.scan(documents(spark, [])).count() == 0
