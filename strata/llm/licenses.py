@@ -9,6 +9,8 @@ license text, RUNS stretches spread over it are looked up, of which one is enoug
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,34 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 
-TEMPLATES = [*NOTICES.items()]
+_GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published "
+    "by the Free Software Foundation, either version {version} of the License, or (at your option) any later version. This program "
+    "is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."
+)
+
+
+def _gnu(name: str, version: str) -> str:
+    return _GNU.format(name=name, version=version)
+
+
+#: Other usual wordings, and the headers that the licenses themselves recommend for source files.
+HEADERS = [
+    ("MIT", "Licensed under the MIT License"),
+    ("MIT", "Distributed under the MIT License"),
+    ("MIT", "Licensed under the terms of the MIT License"),
+    ("GPL-2.0-or-later", _gnu("General Public License", "2")),
+    ("GPL-3.0-or-later", _gnu("General Public License", "3")),
+    ("LGPL-2.1-or-later", _gnu("Lesser General Public License", "2.1")),
+    ("LGPL-3.0-or-later", _gnu("Lesser General Public License", "3")),
+    ("AGPL-3.0-or-later", _gnu("Affero General Public License", "3")),
+]
+
+#: Full license texts, in files named by SPDX identifier.
+TEXTS = [(f.stem, f.read_text()) for f in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+
+TEMPLATES = [*NOTICES.items(), *HEADERS, *TEXTS]
 
 #: The first two bits differ, so that each band prefers other shingles.
 _SEEDS = (0x05A308D313198A2E, 0x4370734424385F31, -0x5BC0957A7774F72D, -0x2CECE675D1FC8F8C)[:BANDS]

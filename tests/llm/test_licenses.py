@@ -29,6 +29,17 @@ def found(spark, texts):
     return [{r.license for r in rows if r.doc_id == i} for i in range(len(texts))]
 
 
+def test_usual_headers_and_full_texts_are_found(spark):
+    apache = 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'
+    short = [("Apache-2.0", apache), ("MIT", "Licensed under the MIT License."), ("MIT", "Released under the MIT license")]
+    headers = [(k, "# " + "\n# ".join(t.split(". "))) for k, t in licenses.HEADERS]
+    cases = [*short, *headers, *licenses.TEXTS]
+    got = found(spark, [prose(50, 1) + "\n" + t + "\n" + prose(50, 2) for _, t in cases])
+    assert all(k in g for (k, _), g in zip(cases, got, strict=True))
+    assert [g for (k, _), g in zip(cases, got, strict=True) if k[:3] in ("MIT", "BSD")] == [{k} for k, _ in cases if k[:3] in ("MIT", "BSD")]
+    assert got[len(short) : len(short) + len(headers)] == [{k} for k, _ in headers]
+
+
 def test_notices_at_the_end_are_found_whatever_stands_before(spark):
     cases = [(k, prose(n, n) + " " + licenses.NOTICES[k]) for k in ("CC-BY-4.0", "GPL-3.0-only") for n in range(20, 28)]
     assert found(spark, [t for _, t in cases]) == [{k} for k, _ in cases]
