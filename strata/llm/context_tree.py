@@ -257,7 +257,7 @@ def score(docs: DataFrame, learnt: Column, id_column: str = "doc_id") -> DataFra
             F.sum(F.when(is_word, 0.0).otherwise(F.col("value"))).alias("more_score"),
         )
     )
-    base = F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(max(1, train_tokens + distinct)))
+    base = F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(train_tokens + distinct + 1))
     chance = F.col("score") + F.coalesce("more_score", F.lit(0.0))
     return rows.join(looked_up, "version", "left").select(
         F.col("id").cast(id_type).alias(id_column),

@@ -30,7 +30,7 @@ def test_word_model_matches_brute_force_however_few_words_are_sent(spark, monkey
             own = [*tokens(texts[r.doc_id]), None]
             assert (r.n_tokens, r.train_tokens) == (len(own), total)
             assert r.n_known == sum(w in seen for w in own)
-            assert r.base_score == pytest.approx(sum(math.log10((seen[w] + 1) / (total + distinct)) for w in own))
+            assert r.base_score == pytest.approx(sum(math.log10((seen[w] + 1) / (total + distinct + 1)) for w in own))
         scores.append([r.score for r in sorted(rows, key=lambda r: r.doc_id)])
     assert scores[0] == pytest.approx(scores[1])
 
