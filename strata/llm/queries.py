@@ -16,8 +16,10 @@ from strata.llm import (
     quality_rules,
     simhash,
     toxicity,
+    warc,
 )
 from strata.llm.folds import is_held_out, labelled_sample
+from strata.session import new_scratch_dir
 
 TRAINING_FOLDS = 7
 LABEL_FOLDS = 4
@@ -119,3 +121,10 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = quality_classifier.score(docs, quality_model(spark, tables_dir))
     good = (F.col("score") >= quality_classifier.GOOD_FROM).cast("int")
     return scored.select("doc_id", is_held_out("doc_id", LABEL_FOLDS).alias("held_out"), "score", good.alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's record as read back from the WARC archives that the pages are written to."""
+    files = warc.write(warc.records(table(spark, tables_dir, "pages")), new_scratch_dir(spark, "warc"))
+    found = warc.summary(warc.read(files))
+    return found.withColumns({name: F.col(name).cast("long") for name in ("page_id", "refers_to")})
