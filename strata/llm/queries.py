@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.llm import (
     context_tree,
     decontaminate,
+    lexical_search,
     licenses,
     main_text,
     mixing,
@@ -128,3 +129,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = warc.write(warc.records(table(spark, tables_dir, "pages")), new_scratch_dir(spark, "warc"))
     found = warc.summary(warc.read(files))
     return found.withColumns({name: F.col(name).cast("long") for name in ("page_id", "refers_to")})
+
+
+def documents_for_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, by their words."""
+    index = lexical_search.build_index(table(spark, tables_dir, "documents"), new_scratch_dir(spark, "search-index"))
+    return lexical_search.search(index, table(spark, tables_dir, "benchmark"), 20)
