@@ -2,13 +2,15 @@
 
 Each byte is coded as eight binary choices. A choice has one Krichevsky-Trofimov estimator for every context depth from
 0 to DEPTH bytes, and the tree mixes them: each node weighs its own estimate against that of its children by how well
-either codes the whole training text. All contexts of the corpus are kept, so the tree grows with it. It is built level by
-level with grouped sums and joins, where no key has more than 256 rows of the level below.
+either codes the whole training text. All contexts of the corpus are kept, so the tree grows with it. Sorted by their
+nearest bytes, the contexts below any node stand together; tasks make whole subtrees of them, and the few nodes above those
+are made from their sums.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,10 +21,15 @@ from strata.llm.arrays import IS_SPACE, PIECE_BYTES, Hasher, pieces, sums_by_tex
 from strata.llm.storage import saved
 
 DEPTH = 5
+#: Subtrees below contexts of so many bytes are made by one task each.
+ROOT = 3
+#: Cells that a task works on at once, if no single subtree has more.
+CELLS = 1 << 19
 #: Words (and cells) are sent to all tasks if they make up at least this share of all training words (or bytes), so that
 #: at most so many of either exist.
 SENT = 1 << 23
 
+_BELOW_ROOT = 8 * (DEPTH - ROOT + 1)
 _AS_CONTEXT = np.arange(256)
 _AS_CONTEXT[IS_SPACE] = 32
 
@@ -44,104 +51,173 @@ def _word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return (Hasher(data).spans(starts, ends) >> np.uint64(1)).view(np.int64)
 
 
-def _counted(keys: list[np.ndarray], learnt: bool = True) -> pd.DataFrame:
-    found, n = np.unique(np.concatenate(keys), return_counts=True)
-    return pd.DataFrame({"key": found, "n": n * learnt})
+def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys, each once, with the sums of their counts. Fast for keys that are sorted already."""
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    return keys[starts], np.add.reduceat(counts[order], starts) if len(starts) else counts
+
+
+class _Tally:
+    """Counts of numbers, merged from time to time so that they take little room."""
+
+    def __init__(self) -> None:
+        self.keys, self.counts, self.waiting, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64), {True: [], False: []}, 0
+
+    def add(self, keys: np.ndarray, learnt: bool) -> None:
+        """Those that are not ``learnt`` count as 0."""
+        self.waiting[learnt].append(keys)
+        self.size += len(keys)
+
+    def merge(self) -> None:
+        found = [(k, n * learnt) for learnt, parts in self.waiting.items() if parts for k, n in [np.unique(np.concatenate(parts), return_counts=True)]]
+        self.keys, self.counts = _merged([self.keys, *(k for k, _ in found)], [self.counts, *(n for _, n in found)])
+        self.waiting, self.size = {True: [], False: []}, 0
 
 
 def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Counts of words and cells in the texts to learn from; cells of the other texts come with a count of 0."""
-    waiting, size = {True: [], False: []}, {True: 0, False: 0}
+    tally = _Tally()
     for frame in frames:
         for piece in pieces(frame["text"][frame["learnt"]], lower=True):
-            yield _counted([_word_keys(piece.data, *word_spans(piece.data))])
+            tally.add(_word_keys(piece.data, *word_spans(piece.data)), True)
         for text, learnt in zip(frame["text"], frame["learnt"], strict=True):
             for part in cells(text):
-                waiting[learnt].append(-1 - part)
-                size[learnt] += len(part)
-                if size[learnt] > 4 * PIECE_BYTES:
-                    yield _counted(waiting[learnt], learnt)
-                    waiting[learnt], size[learnt] = [], 0
-    for learnt, parts in waiting.items():
-        if parts:
-            yield _counted(parts, learnt)
+                tally.add(-1 - part, bool(learnt))
+                if tally.size > 4 * PIECE_BYTES:
+                    tally.merge()
+                if len(tally.keys) > 4 * PIECE_BYTES:
+                    yield pd.DataFrame({"key": tally.keys, "n": tally.counts})
+                    tally = _Tally()
+    tally.merge()
+    yield pd.DataFrame({"key": tally.keys, "n": tally.counts})
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series, seven places further up."""
-    z, product = x + 7, x
-    for k in range(1, 7):
-        product = product * (x + k)
-    return (z - 0.5) * F.log(z) - z + float(0.5 * np.log(2 * np.pi)) + 1 / (12 * z) - 1 / (360 * z * z * z) - F.log(product)
+    z, product = x + 7, np.prod([x + k for k in range(7)], axis=0)
+    return (z - 0.5) * np.log(z) - z + 0.5 * np.log(2 * np.pi) + 1 / (12 * z) - 1 / (360 * z**3) - np.log(product)
+
+
+class Level:
+    """All nodes of one context depth, each for one binary choice: the context and, as lowest byte, the choices made before.
+
+    ``children`` are the nodes one byte deeper, in any order and with repeats; the deepest nodes have none.
+    """
+
+    def __init__(self, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None):
+        self.nodes, self.own_index = np.unique(nodes, return_inverse=True)
+        self.zeros, self.ones = self._sums(zeros), self._sums(ones)
+        seen = self.zeros + self.ones
+        #: Krichevsky-Trofimov estimate of all choices seen, as a log probability, and the chance that the next one is a one.
+        own = _log_gamma(self.zeros + 0.5) + _log_gamma(self.ones + 0.5) - np.log(np.pi) - _log_gamma(seen + 1)
+        own[seen == 0] = 0
+        self.chance = np.where(seen > 0, (self.ones + 0.5) / (seen + 1), np.nan)
+        if below is None:
+            self.mixed, self.share = own, np.ones(len(own))
+        else:
+            below = self._sums(below)
+            self.mixed, self.share = np.logaddexp(own, below) - np.log(2), 1 / (1 + np.exp(np.minimum(below - own, 700)))
+
+    def _sums(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.own_index, values, len(self.nodes))
+
+    def above(self) -> Level:
+        """The contexts that are one byte shorter."""
+        return Level(_shorter(self.nodes), self.zeros, self.ones, self.mixed)
 
 
-def _estimated(nodes: DataFrame) -> DataFrame:
-    """Adds the Krichevsky-Trofimov estimate of ``zeros`` and ``ones``: ``own``, the log probability of all choices seen,
-    and ``chance``, that the next one is a one; NULL where none was seen."""
-    a, b = F.col("zeros"), F.col("ones")
-    own = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - float(np.log(np.pi)) - _log_gamma(a + b + 1.0)
-    return nodes.select("*", F.when(a + b > 0, own).otherwise(0.0).alias("own"), F.when(a + b > 0, (b + 0.5) / (a + b + 1)).alias("chance"))
+def _shorter(nodes: np.ndarray) -> np.ndarray:
+    return (nodes >> 16) << 8 | nodes & 255
 
 
-def _weighed(nodes: DataFrame) -> DataFrame:
-    """Adds ``mixed``, the log probability of the node's subtree, and ``share``, the weight of its own estimate there.
-    ``below`` is the sum of its children's ``mixed``; the deepest nodes have none."""
-    nodes = _estimated(nodes)
-    if "below" not in nodes.columns:
-        return nodes.select("*", F.col("own").alias("mixed"), F.lit(1.0).alias("share"))
-    larger = F.greatest("own", "below")
-    mixed = larger + F.log1p(F.exp(F.least("own", "below") - larger)) - float(np.log(2))
-    return nodes.select("*", mixed.alias("mixed"), (1 / (1 + F.exp(F.col("below") - F.col("own")))).alias("share"))
+class Path(NamedTuple):
+    """What the depths down to some level say of the next choice: the mix so far, the weight left for deeper ones, and the
+    estimate of the deepest context that was seen."""
 
+    mix: np.ndarray
+    rest: np.ndarray
+    known: np.ndarray
 
-def _choices(counts: DataFrame) -> DataFrame:
-    """The eight binary choices of each cell. ``node`` is the context and, as its lowest byte, the choices made before."""
-    levels = counts.select("key", "n", F.col("key").bitwiseAND(255).alias("byte"), F.explode(F.array(*map(F.lit, range(8)))).alias("level"))
-    node = F.expr("key - byte + shiftright(byte + 256, 8 - level)")
-    return levels.select("key", "n", node.alias("node"), F.expr("shiftright(byte, 7 - level) & 1").alias("one"))
+    def down(self, level: Level, parents: np.ndarray) -> Path:
+        mix, rest, known = (x[parents] for x in self)
+        chance = np.where(np.isnan(level.chance), known, level.chance)
+        return Path(mix + rest * level.share * chance, rest * (1 - level.share), chance)
 
 
-def _above(node: str) -> Column:
-    """The same choice in the context that is one byte shorter."""
-    return F.expr(f"shiftleft(shiftright({node}, 16), 8) | ({node} & 255)")
+_START = Path(np.zeros(1), np.ones(1), np.full(1, 0.5))
+
+
+def _subtree(cells: np.ndarray, n: np.ndarray) -> list[Level]:
+    """Levels from ROOT bytes down to DEPTH for sorted cells that hold whole contexts of ROOT bytes. The last level's
+    ``own_index`` has the eight choices of every cell, one after the other."""
+    symbols = cells & 255
+    nodes = np.concatenate([cells - symbols + (symbols + 256 >> 8 - k) for k in range(8)])
+    ones = np.concatenate([n * (symbols >> 7 - k & 1) for k in range(8)])
+    levels = [Level(nodes, np.tile(n, 8) - ones, ones, None)]
+    for _ in range(DEPTH - ROOT):
+        levels.insert(0, levels[0].above())
+    return levels
+
+
+def _whole_contexts(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted cells and their counts in portions that end where a context of ROOT bytes does."""
+    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for frame in frames:
+        keys, counts = np.concatenate([keys, frame["key"]]), np.concatenate([counts, frame["n"]])
+        if len(keys) >= CELLS:
+            at = np.searchsorted(keys, keys[-1] >> _BELOW_ROOT << _BELOW_ROOT)
+            if at:
+                yield keys[:at], counts[:at]
+                keys, counts = keys[at:], counts[at:]
+    if len(keys):
+        yield keys, counts
+
+
+def _roots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What the subtrees add to the nodes above them."""
+    for cells, n in _whole_contexts(frames):
+        root = _subtree(cells, n)[0]
+        upper = pd.DataFrame({"node": _shorter(root.nodes), "zeros": root.zeros, "ones": root.ones, "below": root.mixed})
+        yield upper.groupby("node", as_index=False).sum()
+
+
+def _top(found: pd.DataFrame) -> tuple[np.ndarray, Path]:
+    """Nodes of ROOT - 1 bytes in order, and the paths that lead to them."""
+    levels = [Level(*(found[name].to_numpy() for name in ("node", "zeros", "ones", "below")))]
+    for _ in range(ROOT - 1):
+        levels.insert(0, levels[0].above())
+    path = _START.down(levels[0], np.zeros(len(levels[0].nodes), np.int64))
+    for upper, level in zip(levels, levels[1:], strict=False):
+        path = path.down(level, upper.own_index)
+    return levels[-1].nodes, path
 
 
 def cell_scores(counts: DataFrame) -> DataFrame:
     """``key``, ``n`` and ``score``, the log10 probability of the cell's byte in its context, for every row of ``counts``.
 
-    Cells that were not seen in training have ``n`` 0. Where a context is new, the longest known one decides.
+    Cells that were not seen in training have ``n`` 0. Where a context is new, the longest known one decides. Cells that
+    have their nearest ROOT bytes in common must be in one partition.
     """
-    choices = _choices(counts)
-    ones = F.sum(F.col("n") * F.col("one"))
-    deepest = choices.groupBy("node").agg((F.sum("n") - ones).alias("zeros"), ones.alias("ones"))
-    levels = [_weighed(saved(deepest))]
-    for _ in range(DEPTH):
-        merged = levels[0].groupBy(_above("node").alias("node")).agg(
-            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below")
-        )
-        levels.insert(0, _weighed(saved(merged)))
-
-    chance = F.coalesce("chance", F.lit(0.5))
-    path = levels[0].select("node", chance.alias("chance"), (F.col("share") * chance).alias("sum"), (1 - F.col("share")).alias("rest"))
-    for depth, level in enumerate(levels[1:]):
-        upper = path.select(F.col("node").alias("upper"), F.col("chance").alias("known"), "sum", "rest")
-        upper = F.broadcast(upper) if depth < 2 else upper  # at most 255 nodes, and 256 times as many
-        chance = F.coalesce("chance", "known")
-        path = level.join(upper, _above("node") == F.col("upper")).select(
-            "node",
-            chance.alias("chance"),
-            (F.col("sum") + F.col("rest") * F.col("share") * chance).alias("sum"),
-            (F.col("rest") * (1 - F.col("share"))).alias("rest"),
-        )
-    choice, byte = F.col("node").bitwiseAND(255), F.col("key").bitwiseAND(255)
-    by_context = path.groupBy((F.col("node") - choice).alias("context")).agg(
-        F.map_from_entries(F.collect_list(F.struct(choice, "sum"))).alias("chances")  # 255 at most
-    )
-    score = F.lit(0.0)
-    for level in range(8):
-        one = F.try_element_at("chances", F.shiftright(byte + 256, 8 - level))
-        score += F.log10(F.when(F.shiftright(byte, 7 - level).bitwiseAND(1) == 1, one).otherwise(1 - one))
-    return counts.join(by_context, F.col("key") - byte == F.col("context")).select("key", "n", score.alias("score"))
+    cells = counts.select("key", "n").sortWithinPartitions("key")
+    upper = cells.mapInPandas(_roots, "node long, zeros double, ones double, below double").groupBy("node")
+    upper = upper.agg(*(F.sum(name).alias(name) for name in ("zeros", "ones", "below")))  # at most 256 ** ROOT rows
+    top = counts.sparkSession.sparkContext.broadcast(_top(upper.toPandas()))
+
+    def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        nodes, path_above = top.value
+        for keys, n in _whole_contexts(frames):
+            levels = _subtree(keys, n)
+            path = path_above.down(levels[0], np.searchsorted(nodes, _shorter(levels[0].nodes)))
+            for upper, level in zip(levels, levels[1:], strict=False):
+                path = path.down(level, upper.own_index)
+            chances = path.mix[levels[-1].own_index].reshape(8, -1)
+            one = np.stack([keys >> 7 - k & 1 for k in range(8)]) == 1
+            yield pd.DataFrame({"key": keys, "n": n, "score": np.log10(np.where(one, chances, 1 - chances)).sum(axis=0)})
+
+    return cells.mapInPandas(scored, "key long, n long, score double")
 
 
 def _sent(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -186,7 +262,9 @@ def score(docs: DataFrame, learnt: Column, id_column: str = "doc_id") -> DataFra
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col("text").cast("string").alias("text"), F.coalesce(learnt, F.lit(False)).alias("learnt"))
-    counts = saved(texts.mapInPandas(_count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    subtree = F.when(F.col("key") < 0, F.shiftright("key", _BELOW_ROOT)).otherwise(F.col("key"))
+    found = texts.mapInPandas(_count, "key long, n long").repartition(subtree)
+    counts = saved(found.groupBy(subtree, "key").agg(F.sum("n").alias("n")).select("key", "n"))  # keeps these partitions
     words, grams = counts.where("key >= 0"), counts.where("key < 0").select((-1 - F.col("key")).alias("key"), "n")
     ends = docs.where(learnt).count()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()

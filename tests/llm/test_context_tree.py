@@ -78,10 +78,12 @@ def place(seen, byte):
 
 
 COUNTS = {((1, 2, 3, 1, 1), 97): 4, ((1, 2, 4, 1, 1), 98): 2, ((1, 5, 3, 2, 1), 97): 3, ((6, 2, 3, 1, 2), 32): 5}
+COUNTS |= {((1, 2, 3, 1, 2), 98): 1, ((1, 2, 3, 7, 1), 98): 2}
 
 
 def scored_cells(spark, cells):
     rows = spark.createDataFrame([(place(*c), n) for c, n in cells.items()], "key long, n long")
+    rows = rows.repartition(3, F.shiftright("key", 8 * (context_tree.DEPTH - context_tree.ROOT + 1)))
     return {r.key: r.score for r in context_tree.cell_scores(rows).collect()}
 
 
