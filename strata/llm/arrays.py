@@ -103,6 +103,14 @@ def sums_by_text(values: np.ndarray, positions: np.ndarray, piece: Piece) -> np.
     return np.diff(upto, prepend=0)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or if a column has it, with underscores behind it until none has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def add_columns(
     docs: DataFrame, compute: Callable[[list[str | None]], list], new: dict[str, tuple[DataType, pa.DataType]], text_column: str = "text"
 ) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The field scores whole candidate spans (their length, digits, shape and the words before them), and dynamic programming
 over spans of bounded length chooses boundaries and types together. It runs only on stretches that hold a digit or an @
-sign. It is trained by gradient ascent on its likelihood, on a bounded sample whose spans the exact patterns label.
+sign, or what follows a name such as "password". It is trained by gradient ascent on its likelihood, on a bounded sample
+whose spans the exact patterns label.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from strata.llm.arrays import add_columns
+from strata.llm.arrays import add_columns, free_name
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 MOST_TOKENS = 12
-SAMPLE_ROWS = 400
+SAMPLE_ROWS = 600
+PASSAGE = 2000
 
 Span = tuple[str, int, int]
 
@@ -41,6 +43,12 @@ def passes_luhn(digits: str) -> bool:
     return (sum(int(d) for d in digits[::-2]) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
 
 
+def _is_octet(digits: str) -> bool:
+    """Leading zeros can be any number; Python converts only so many."""
+    digits = digits.lstrip("0") or "0"
+    return len(digits) < 4 and int(digits) < 256
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Matches of the address pattern, looked for only in the runs of address characters around @ signs."""
     at, done = text.find("@"), 0
@@ -61,7 +69,7 @@ _ADDRESS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ012345
 def exact_spans(text: str) -> list[Span]:
     """Spans of the exact patterns by kind, then start: leftmost matches, of which those that fail their check go."""
     found: list[Span] = [("email", *span) for span in _emails(text)]
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(_is_octet(p) for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 16 <= len(digits) <= 19 and passes_luhn(digits):
@@ -109,19 +117,37 @@ def _features(span: str, before: str, left: str, right: str, tokens: int) -> lis
     ]
 
 
+def _joined(spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts that the spans cover, in order."""
+    start = end = 0
+    for a, b in sorted(spans):
+        if a > end:
+            if end:
+                yield start, end
+            start = a
+        end = max(end, b)
+    if end:
+        yield start, end
+
+
 N_FEATURES = len(_features("1", "", " ", " ", 1))
 
 
 def stretches(text: str) -> Iterator[Stretch]:
-    """The parts of ``text`` near digits and @ signs, with up to 24 characters before them."""
-    for m in _HARD.finditer(text):
-        start, end = m.span()
+    """The parts of ``text`` near digits, @ signs and named secrets, with up to 64 characters before them. Every candidate
+    span holds some of these."""
+    secrets = [m.span(1) for m in _SECRET.finditer(text)]
+    starts = np.array([a for a, _ in secrets] + [len(text) + 1])
+    for first, last in _joined([m.span() for m in _HARD.finditer(text)] + secrets):
+        start, end = first, last
         start = max(text.rfind(" ", 0, start) if start - text.rfind(" ", 0, start) < 64 else start, start - 64, 0)
         start = max(0, start - 4)
-        while end < len(text) and end - m.end() < 64 and not text[end].isspace():
+        while end < len(text) and end - last < 64 and not text[end].isspace():
             end += 1
         tokens = [t.span() for t in _TOKEN.finditer(text, start, end)]
-        hard = np.cumsum([0] + [any("0" <= c <= "9" or c == "@" for c in text[a:b]) for a, b in tokens])
+        named = secrets[np.searchsorted(starts, start) : np.searchsorted(starts, end)]
+        hard = [any("0" <= c <= "9" or c == "@" for c in text[a:b]) or any(a < y and x < b for x, y in named) for a, b in tokens]
+        hard = np.cumsum([0, *hard])
         firsts, ends, features = [], [], []
         for i, (a, _) in enumerate(tokens):
             for j in range(i + 1, min(len(tokens), i + MOST_TOKENS) + 1):
@@ -208,8 +234,12 @@ def train(texts: list[str], steps: int = 60, rate: float = 0.3, ridge: float = 1
 
 
 def training_texts(docs: DataFrame, rows: int = SAMPLE_ROWS) -> list[str]:
-    """At most ``rows`` texts of up to 20,000 characters that hold a digit or an @ sign, drawn by a hash of the text."""
-    some = docs.select("text").where(F.col("text").rlike("[0-9@]") & (F.length("text") <= 20_000)).distinct()
+    """At most ``rows`` different passages that hold a digit, an @ sign or a named secret, drawn by a hash of their words.
+
+    All texts are cut into passages of PASSAGE characters, so long ones are drawn from as much as others.
+    """
+    passages = docs.select(F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE}}}"), F.lit(0))).alias("text"))
+    some = passages.where(F.col("text").rlike("[0-9@]|(?i:token|password|passwd|secret|api_?key) ?[=:]")).distinct()
     return [r.text for r in some.orderBy(F.xxhash64("text"), "text").limit(rows).collect()]
 
 
@@ -223,7 +253,7 @@ def all_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     for part in stretches(text):
         for kind, a, b in decode(part, weights):
             before = np.searchsorted(starts, b)
-            if not before or reach[before - 1] <= a:
+            if (not before or reach[before - 1] <= a) and (not added or added[-1][2] <= a):
                 added.append((kind, a, b))
     return exact, sorted(exact + added, key=lambda s: (KINDS.index(s[0]), s[1]))
 
@@ -257,5 +287,6 @@ def redact(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         return "".join(parts) + text[end:]
 
     order = docs.columns
-    cleaned = add_columns(docs.withColumn("_original", F.col("text")), lambda t: [[clean(x) for x in t]], {"text": (StringType(), pa.string())}, "_original")
+    original = free_name(docs, "original")
+    cleaned = add_columns(docs.withColumn(original, F.col("text")), lambda t: [[clean(x) for x in t]], {"text": (StringType(), pa.string())}, original)
     return cleaned.select(order)

@@ -26,17 +26,20 @@ GOOD_FROM = 0.7
 
 def features(piece: Piece) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashed rows and positions: words, words that repeat the one before (one row for all), and n-grams within a word
-    and the white space beside it."""
+    and the white space beside it. None reaches from one text into the next."""
     hashed = Hasher(piece.data)
     starts, ends = word_spans(piece.data)
     words = hashed.spans(starts, ends)
     yield _row(words), starts
-    again = starts[1:][words[1:] == words[:-1]]
+    text = np.searchsorted(piece.ends, starts, "right")
+    again = starts[1:][(words[1:] == words[:-1]) & (text[1:] == text[:-1])]
     yield np.full(len(again), REPEATED), again
     spaces = np.concatenate([[0], np.cumsum(IS_SPACE[piece.data])])
+    ending = np.zeros(len(piece.data), bool)
+    ending[piece.ends - 1] = True
     for n in SIZES:
         first = np.arange(max(0, len(piece.data) - n + 1))
-        whole = first[spaces[first + n - 1] == spaces[first + 1]]
+        whole = first[(spaces[first + n - 1] == spaces[first + 1]) & ~ending[first]]
         yield _row(hashed.windows(n)[whole] + np.uint64(n)), whole
 
 

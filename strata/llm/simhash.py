@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from strata.llm.arrays import add_columns
+from strata.llm.arrays import add_columns, free_name
 from strata.llm.components import connected_components
 from strata.llm.storage import saved
 
@@ -180,5 +180,6 @@ def one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, most: int = MOST_BI
     row = F.struct(unknown, F.col(id_column).alias("id"), F.xxhash64("text").alias("version"))
     coded = with_fingerprints(docs.select(row.alias("row"), "text"), words)
     rooted = _rooted(saved(coded.groupBy("fingerprint").agg(F.min("row").alias("first"))), most)
-    first = rooted.groupBy("root").agg(F.min("first").alias("_row")).select("_row")
-    return docs.withColumn("_row", row).join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    name = free_name(docs, "row")
+    first = rooted.groupBy("root").agg(F.min("first").alias(name)).select(name)
+    return docs.withColumn(name, row).join(first, name, "left_semi").dropDuplicates([name]).select(docs.columns)

@@ -109,11 +109,13 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         words, weights, thresholds = shared.value
         odds = np.zeros(len(texts))
         if len(words):
+            pairs = [np.zeros(0, np.int64)]
             for hashes, owners in _words(texts):
                 at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
                 known = words[at] == hashes
-                pairs = np.unique(owners[known] * len(words) + at[known])  # a text over several pieces is in one state
-                np.add.at(odds, pairs // len(words), weights[pairs % len(words)])
+                pairs.append(np.unique(owners[known] * len(words) + at[known]))
+            held = np.unique(np.concatenate(pairs))  # a word counts once, also in a text of several pieces
+            np.add.at(odds, held // len(words), weights[held % len(words)])
         above = 1 / (1 + np.exp(np.clip(thresholds - odds[:, None], -30, 30)))
         chances = -np.diff(np.hstack([np.ones((len(texts), 1)), above, np.zeros((len(texts), 1))]))
         return [above.sum(1), above[:, 0], chances.argmax(1)]

@@ -59,3 +59,20 @@ def test_all_spans_of_whole_tables(spark):
     clean = {r.doc_id: r.text for r in pd.redact(documents(spark, texts), weights).collect()}
     assert clean[len(texts) - 1].endswith(" end <CARD>") and clean[0] is None
     assert not any(plain(t or "") for t in clean.values())
+
+
+def test_odd_addresses_and_secrets_without_digits(spark):
+    zeros = "0" * 5000
+    text = f"{zeros}1.2.3.{zeros}9 and {zeros}.0.0.256"
+    assert [(k, text[a:b]) for k, a, b in pd.exact_spans(text) if k == "ip"] == [("ip", f"{zeros}1.2.3.{zeros}9")]
+    weights = pd.train(samples() + [f"{prose(4, i)} password={w}staple{w} {prose(4, i)}" for i, w in enumerate(["correcthorse", "battery", "blue"] * 5)])
+    text = f"{prose(5, 1)} password=correcthorsebattery {prose(5, 2)}"
+    assert [(k, text[a:b]) for k, a, b in pd.all_spans(text, weights)[1]] == [("secret", "correcthorsebattery")]
+    docs = documents(spark, [None, "", zeros, text, text, "no such thing " * 300_000]).selectExpr("*", "1 AS original")
+    assert [r.text for r in pd.redact(docs, weights).orderBy("doc_id").collect()][3].split(" ")[5] == "password=<SECRET>"
+
+
+def test_sample_draws_from_long_texts_too(spark):
+    texts = [prose(50_000, 1) + " 12 " + prose(10, 2), "7", "7", None, "nothing"]
+    found = pd.training_texts(documents(spark, texts))
+    assert any(" 12 " in t for t in found) and found.count("7") == 1 and max(map(len, found)) <= pd.PASSAGE
