@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import decontaminate, mixing, personal_data, quality_classifier, simhash
+from strata.llm.arrays import free_name
 from strata.llm.queries import quality_model, table
 from strata.session import new_scratch_dir
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier takes for good."""
-    scored = quality_classifier.score(docs, quality_model(spark, tables_dir), "_quality")
-    return scored.where(F.col("_quality") >= quality_classifier.GOOD_FROM).select(docs.columns)
+    """Documents that the quality classifier takes for good. A NULL text is judged like an empty one."""
+    quality = free_name(docs, "quality")
+    scored = quality_classifier.score(docs, quality_model(spark, tables_dir), quality)
+    return scored.where(F.col(quality) >= quality_classifier.GOOD_FROM).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -26,19 +28,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark. Ids can be NULL or repeat, so id and text tell documents apart."""
-    rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("version")))
-    found = decontaminate.find_overlap(rows, table(spark, tables_dir, "benchmark"), id_column="_row").where("n_hit > 0")
-    return rows.join(found.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
+    row = free_name(docs, "row")
+    rows = docs.withColumn(row, F.struct("doc_id", F.xxhash64("text").alias("version")))
+    found = decontaminate.find_overlap(rows, table(spark, tables_dir, "benchmark"), id_column=row).where("n_hit > 0")
+    return rows.join(found.select(row).distinct(), row, "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with personal data in their texts replaced by its kind."""
+    """All documents, with personal data in their texts replaced by its kind. NULL texts stay NULL."""
     weights = personal_data.train(personal_data.training_texts(docs))
     return personal_data.redact(docs, weights).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """How often the training mix takes each document that is left."""
+    """How often the training mix takes each document that is left. NULL and empty texts have no words to take."""
     return mixing.mix(docs)
 
 
