@@ -12,21 +12,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from strata.functions.delimited import NULL_TEXT, SEPARATOR
+from strata.functions.delimited import SEPARATOR
 
-# Options of the raw layer's pipe-delimited text tables. Whitespace is data, \N is NULL and quoted fields keep
-# embedded separators, and records end
-# in a record separator (U+001E), so line breaks are data too and files stay splittable.
+# Options of the raw layer's pipe-delimited text tables. Whitespace is data and quoted fields keep embedded separators.
+# NULL and the end of a record are noncharacters, which Unicode reserves for such internal use: so line breaks, control
+# characters and \N are data too, and files stay splittable.
 TEXT_TABLE_OPTIONS = {
     "sep": SEPARATOR,
-    "nullValue": NULL_TEXT,
+    "nullValue": "\ufdd0",
     "quote": '"',
     "escape": '"',
     "header": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "false",
-    "lineSep": "\x1e",
+    "lineSep": "\ufdd1",
     "encoding": "UTF-8",
 }
 
@@ -90,7 +90,11 @@ def _columns_clause(fields: list[tuple[str, str]]) -> str:
 
 
 def declare_text_table(spark: SparkSession, table: str, columns: list[str], location: str) -> None:
-    """Declare an external pipe-delimited text table, every column a string, if it does not exist."""
+    """Declare an external pipe-delimited text table, every column a string, if it does not exist.
+
+    Every string value survives in tables of two columns or more. In a table of one, a value of white space alone would be
+    a blank line, which readers skip.
+    """
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quote_name(table)} ({_columns_clause([(c, 'string') for c in columns])}) "
         f"USING csv {_options_clause(TEXT_TABLE_OPTIONS)} LOCATION {quote_str(location)}"

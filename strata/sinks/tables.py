@@ -17,6 +17,11 @@ def _by_table_order(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[f"`{n}`" for n in names])
 
 
+def _by_partition(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows dealt to the writing tasks by partition and size: small partitions get one file, large ones several."""
+    return df.hint("rebalance", *columns) if columns else df
+
+
 def replace_rows(df: DataFrame, table: str) -> None:
     """Replace every row of a declared table (columns bound by name); other partitions do not survive."""
     with session_conf(df.sparkSession, OVERWRITE_MODE, "static"):
@@ -35,7 +40,8 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     with session_conf(spark, OVERWRITE_MODE, "dynamic"):
         if spark.conf.get(OVERWRITE_MODE).lower() != "dynamic":
             raise RuntimeError("dynamic partition overwrite could not be enabled")
-        _by_table_order(df, table).write.insertInto(table, overwrite=True)
+        partitioned_by = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+        _by_partition(_by_table_order(df, table), partitioned_by).write.insertInto(table, overwrite=True)
 
 
 def replace_table(
@@ -45,7 +51,7 @@ def replace_table(
     """Replace a whole table, definition and rows, with ``df`` stored at ``location`` (Snappy-compressed)."""
     partition_by = partition_by or []
     cols = [c for c in df.columns if c not in partition_by] + partition_by
-    writer = df.select(*[f"`{c}`" for c in cols]).write.mode("overwrite").format(fmt).option("compression", "snappy")
+    writer = _by_partition(df.select(*[f"`{c}`" for c in cols]), partition_by).write.mode("overwrite").format(fmt).option("compression", "snappy")
     writer = writer.options(**(options or {})).option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
