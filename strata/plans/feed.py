@@ -142,7 +142,7 @@ def _sql_field(i: int) -> str:
     )
 
 
-_PARSED = (
+PARSED_LINES_SQL = (
     "SELECT file_name, line_no, "
     + ", ".join(f'{_sql_field(i + 1)} AS "{n}"' for i, n in enumerate(HEADER_NAMES))
     + " FROM (SELECT file_name, line_no, string_split(regexp_replace(l, '(^|\\|)\"([^\"|]*)\\|([^\"|]*)\"', "
@@ -150,7 +150,7 @@ _PARSED = (
 )
 
 LISTED_RECORDS_SQL = f"""
-SELECT p.*, f.extract_date FROM ({_PARSED}) p
+SELECT p.*, f.extract_date FROM ({PARSED_LINES_SQL}) p
 JOIN (SELECT file_name, min(extract_date) AS extract_date FROM feed_files GROUP BY file_name) f
   ON p.file_name = f.file_name
 """
