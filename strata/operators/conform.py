@@ -28,12 +28,12 @@ def stored_partition_value(c: Column | str) -> Column:
     return F.when(c != F.lit(""), c)
 
 
-def conform_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
+def conform_schema(df: DataFrame, spec: TableSpec, keep: list[str] | None = None) -> DataFrame:
     """Select the spec's columns in layer order (partition columns last), blank-filled and cast to curated types.
 
-    ``df`` carries the layer (lower-case) names. Nothing is filtered.
+    ``df`` carries the layer (lower-case) names; its ``keep`` columns come first, unchanged. Nothing is filtered.
     """
-    cols = []
+    cols = [F.col(f"`{name}`") for name in keep or []]
     for c in spec.layered:
         src = F.col(f"`{c.target_name}`")
         if c.blank_default is not None:

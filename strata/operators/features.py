@@ -9,9 +9,9 @@ from strata.functions.flags import encode_binary
 from strata.spec import TableSpec
 
 
-def project_features(curated: DataFrame, spec: TableSpec) -> DataFrame:
-    """Keep the spec's feature columns, encode flag columns as exact-match 0/1 ints, drop the rest."""
-    cols = []
+def project_features(curated: DataFrame, spec: TableSpec, keep: list[str] | None = None) -> DataFrame:
+    """Keep the spec's feature columns, encode flag columns as exact-match 0/1 ints, drop the rest but ``keep``."""
+    cols = [F.col(f"`{name}`") for name in keep or []]
     for c in spec.feature_columns:
         src = F.col(c.target_name)
         if c.flag_value is not None:

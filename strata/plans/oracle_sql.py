@@ -47,7 +47,7 @@ _TEXT = [
     "PaymentMethod",
 ]
 
-_CONFORMED_COLUMNS = ",\n  ".join(
+CONFORMED_COLUMNS = ",\n  ".join(
     [
         "customerID AS customerid",
         "gender",
@@ -63,7 +63,7 @@ _CONFORMED_COLUMNS = ",\n  ".join(
     ]
 )
 
-CONFORMED_SQL = f"SELECT\n  {_CONFORMED_COLUMNS}\nFROM churn_feed"
+CONFORMED_SQL = f"SELECT\n  {CONFORMED_COLUMNS}\nFROM churn_feed"
 
 VALIDATED_SQL = f"SELECT * FROM ({CONFORMED_SQL}) WHERE customerid IS NOT NULL AND tenure IS NOT NULL AND tenure >= 0"
 
@@ -76,15 +76,16 @@ _FEATURES_OF = (
 )
 
 
-def _features(src: str) -> str:
+def sql_features(src: str) -> str:
+    """The feature columns of a query over curated rows, in DuckDB SQL."""
     return _FEATURES_OF.format(
         g=_flag("gender", "Female"), p=_flag("partner", "Yes"), d=_flag("dependents", "Yes"),
         c=_flag("churn", "Yes"), src=src,
     )
 
 
-FEATURE_ROWS_SQL = _features(_CURATED_STORED)
-PROJECTED_FEATURES_SQL = _features(CONFORMED_SQL)
+FEATURE_ROWS_SQL = sql_features(_CURATED_STORED)
+PROJECTED_FEATURES_SQL = sql_features(CONFORMED_SQL)
 
 LOWERCASED_SQL = "SELECT " + ", ".join(
     f'"{c}" AS {c.lower()}'
