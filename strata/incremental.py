@@ -7,12 +7,13 @@ the two steps is harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.batches import last_load_per_partition, loads_per_partition
-from strata.operators.history import merge_latest
+from strata.operators.history import latest_per_key, merge_latest
+from strata.session import shared_root
 from strata.sources.tables import read_or_empty
 
 
@@ -21,6 +22,12 @@ def _append_ledger(units: DataFrame, path: str) -> None:
 
 
 _FILE_LEDGER = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("version", T.IntegerType())])
+BUCKET = "_bucket"
+_BUCKET_LEDGER = T.StructType([T.StructField(BUCKET, T.IntegerType()), T.StructField("version", T.IntegerType())])
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(buckets)).cast("int").alias(BUCKET)
 
 
 def upsert_files(
@@ -31,27 +38,38 @@ def upsert_files(
     order: list[str],
     state_root: str,
     ledger_path: str,
+    buckets: int = 32,
 ) -> DataFrame:
     """Merge the records of the ``files`` (one ``file_name`` per row) not merged yet into the keyed state.
 
     ``records`` carry a ``file_name`` column. The pending files are worked out on the small file list; the records
-    are read once, inside the merge. Each merge writes a new state version (``<state_root>/v=<n>``) and then
-    records its files in the ledger under that version; reading uses the newest recorded version. Returns the state.
+    are read once. The state is split into ``buckets`` by a hash of the key (the same number in every run). A merge reads
+    only the buckets that its records fall into, writes their next version (``<state_root>/v=<n>/_bucket=<b>``), notes
+    them in ``<ledger_path>_buckets`` and then records its files in the ledger; all other buckets' files stay in use as they
+    are. Returns the state: the newest recorded version of every bucket.
     """
+    shared_root(spark)
     ledger = read_or_empty(spark, ledger_path, _FILE_LEDGER)
-    current = ledger.agg(F.max("version")).first()[0]
-    pending = files.select("file_name").distinct().join(ledger.select("file_name"), "file_name", "left_anti")
-    pending = pending.cache()
-    state = spark.read.parquet(f"{state_root}/v={current}") if current is not None else None
-    if state is not None and pending.isEmpty():
-        pending.unpersist()
-        return state
-    version = (current or 0) + 1
-    incoming = records.join(pending, "file_name", "left_semi").select(*records.columns)
-    merge_latest(state, incoming, key, order).write.mode("overwrite").parquet(f"{state_root}/v={version}")
+    version = (ledger.agg(F.max("version")).first()[0] or 0) + 1
+    written = read_or_empty(spark, f"{ledger_path}_buckets", _BUCKET_LEDGER).where(F.col("version") < version)
+    current = {r[BUCKET]: r["version"] for r in written.groupBy(BUCKET).agg(F.max("version").alias("version")).collect()}
+
+    def stored(wanted) -> DataFrame:
+        paths = [f"{state_root}/v={current[b]}/{BUCKET}={b}" for b in sorted(wanted)]
+        return spark.read.schema(records.schema).parquet(*paths) if paths else spark.createDataFrame([], records.schema)
+
+    pending = files.select("file_name").distinct().join(ledger.select("file_name"), "file_name", "left_anti").checkpoint()
+    if pending.isEmpty():
+        return stored(current)
+    incoming = latest_per_key(records.join(pending, "file_name", "left_semi").select(*records.columns), key, order).checkpoint()
+    touched = incoming.select(_bucket(key, buckets)).distinct().checkpoint()
+    changed = {r[BUCKET] for r in touched.collect()}
+    merged = merge_latest(stored(changed & current.keys()), incoming, key, order).select("*", _bucket(key, buckets))
+    merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{state_root}/v={version}")
+    touched.write.mode("overwrite").parquet(f"{ledger_path}_buckets/version={version}")
     _append_ledger(pending.withColumn("version", F.lit(version)), ledger_path)
-    pending.unpersist()
-    return spark.read.parquet(f"{state_root}/v={version}")
+    current |= dict.fromkeys(changed, version)
+    return stored(current)
 
 
 def apply_batches(
