@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.churn import CUSTOMERS
 from strata.functions.casts import cast_double, cast_int, fill_blank
 from strata.functions.flags import encode_binary
+from strata.functions.identifiers import common_identifier
 from strata.operators import aggregates, profile
 from strata.operators.conform import conform_raw, conform_schema, lowercase_columns, validate_rows
 from strata.operators.features import project_features
@@ -172,3 +173,13 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     _, rejected = split_rejects(landing_rows(raw_feed(spark, tables_dir), CUSTOMERS), CUSTOMERS)
     return rejected.groupBy("reason", "contract").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def resolved_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of a customer id with the id it stands for and its number of rows; NULL and blank ids are left out.
+
+    Rows are counted per spelling first, so each spelling is resolved once however many rows it has.
+    """
+    spellings = raw_feed(spark, tables_dir).groupBy("customerID").agg(F.count(F.lit(1)).alias("rows"))
+    resolved = spellings.select("customerID", common_identifier("customerID").alias("resolved_id"), "rows")
+    return resolved.where(F.col("resolved_id") != "")
