@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.churn import CUSTOMERS
-from strata.functions.documents import get_typed, is_number_equal, parse_body
-from strata.operators.documents import document_schema, fields_of, project_fields
+from strata.functions.documents import get_typed, is_number_equal
+from strata.operators.documents import document_schema, fields_of, parsed_bodies, project_fields
 from strata.sources.tables import load
 
 DOCUMENTS_TABLE = "churn_documents"
@@ -40,14 +40,14 @@ def projected_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def one_churned_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One document whose label is the number 1, projected to the sample fields; none if no document matches."""
-    docs = _docs(spark, tables_dir)
-    matching = docs.filter(is_number_equal(parse_body("body"), "label", 1))
+    docs = parsed_bodies(_docs(spark, tables_dir), keep=["body"])
+    matching = docs.filter(is_number_equal(F.col("_doc"), "label", 1))
     return project_fields(matching.limit(1), SAMPLE_FIELDS)
 
 
 def document_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total documents, churned documents (label is the number 1) and one sample document, in one pass."""
-    docs = _docs(spark, tables_dir).select("doc_id", parse_body("body").alias("_doc"))
+    docs = parsed_bodies(_docs(spark, tables_dir), keep=["doc_id"])
     doc = F.col("_doc")
     sample = F.struct(*[get_typed(doc, f, t.simpleString()).cast(t).alias(n) for n, f, t in SAMPLE_FIELDS])
     agg = docs.agg(
