@@ -49,7 +49,13 @@ def trained_model_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every eligible feature row with its churn risk from the model trained on the training rows."""
+    """Every eligible feature row with its churn risk from the model trained on the training rows.
+
+    The scores are stored and read back, so that the rows kept for training are released.
+    """
     rows = _eligible_rows(spark, tables_dir)
-    _, path = train_and_store(spark, rows)
-    return m.score(PipelineModel.load(path), rows).select("customerid", "contract", "label", "score")
+    _, model_path = train_and_store(spark, rows)
+    path = new_scratch_dir(spark, "churn-risk")
+    m.score(PipelineModel.load(model_path), rows).select("customerid", "contract", "label", "score").write.parquet(path)
+    rows.unpersist()
+    return spark.read.parquet(path)
