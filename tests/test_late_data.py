@@ -59,6 +59,17 @@ def test_streamed_batch_in_two_files_and_an_older_batch_after_it(spark, tmp_path
     assert got == [("x", k) for k in range(10)] + [("y", 98)]
 
 
+def test_small_files_that_wait_are_taken_together(spark, tmp_path):
+    schema = spark.createDataFrame([], "a string, b string").schema
+    for i in range(5):
+        file_at(f"{tmp_path}/in", f"{i}.psv", f"a|b\n{i}|1\n", 5 - i)
+    ingest = ingest_files(spark, f"{tmp_path}/in", schema, f"{tmp_path}/out", f"{tmp_path}/state")
+    ingest.awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 5
+    for state in ("state",):
+        assert [f for f in os.listdir(f"{tmp_path}/{state}/commits") if not f.startswith(".")] == ["0"]
+
+
 def test_replay_keeps_load_order_across_restarts(spark):
     root, schema = new_scratch_dir(spark, "replay"), spark.createDataFrame([], "k int, p string").schema
     later, earlier = (2, day(5), 1, "x"), (1, day(2), 9, "x")
