@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.streaming.batches import batch_stream
+from strata.streaming.ingest import file_stream
 
 
 def running_churn_counts(rows: DataFrame, by: str = "contract") -> DataFrame:
@@ -27,7 +27,7 @@ def start_churn_counts(spark: SparkSession, folder: str, schema, totals_path: st
         totals.write.mode("overwrite").parquet(totals_path)
 
     return (
-        running_churn_counts(batch_stream(spark, folder, schema))
+        running_churn_counts(file_stream(spark).schema(schema).parquet(folder))
         .writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)

@@ -10,6 +10,7 @@ from strata.incremental import apply_batches
 from strata.operators.history import versions
 from strata.session import new_scratch_dir
 from strata.streaming.batches import apply_batch_stream
+from strata.streaming.counts import start_churn_counts
 from strata.streaming.extract_counts import daily_counts, dropped_files, start_extract_counts
 from strata.streaming.ingest import ingest_files
 
@@ -63,10 +64,15 @@ def test_small_files_that_wait_are_taken_together(spark, tmp_path):
     schema = spark.createDataFrame([], "a string, b string").schema
     for i in range(5):
         file_at(f"{tmp_path}/in", f"{i}.psv", f"a|b\n{i}|1\n", 5 - i)
+        put_batch(spark, [(i, day(1), i, "x")], f"{tmp_path}/batches", f"{i}")
     ingest = ingest_files(spark, f"{tmp_path}/in", schema, f"{tmp_path}/out", f"{tmp_path}/state")
+    rows = spark.createDataFrame([], "label int, contract string").schema
+    counts = start_churn_counts(spark, f"{tmp_path}/batches", rows, f"{tmp_path}/totals", f"{tmp_path}/counted")
     ingest.awaitTermination()
+    counts.awaitTermination()
     assert spark.read.parquet(f"{tmp_path}/out").count() == 5
-    for state in ("state",):
+    assert spark.read.parquet(f"{tmp_path}/totals").agg({"rows": "sum"}).first()[0] == 5
+    for state in ("state", "counted"):
         assert [f for f in os.listdir(f"{tmp_path}/{state}/commits") if not f.startswith(".")] == ["0"]
 
 
