@@ -60,6 +60,17 @@ def test_streamed_batch_in_two_files_and_an_older_batch_after_it(spark, tmp_path
     assert got == [("x", k) for k in range(10)] + [("y", 98)]
 
 
+def test_streamed_batch_reads_no_files_of_earlier_batches(spark, tmp_path):
+    folder, table, schema = f"{tmp_path}/in", f"{tmp_path}/table", spark.createDataFrame([], SCHEMA).schema
+    for i, rows in enumerate([[(1, day(1), 1, "x"), (1, day(1), 2, "y")], [(2, day(2), 3, "x"), (2, day(2), 4, "")], [(3, day(3), 5, None)]]):
+        put_batch(spark, rows, folder, f"a part{i}")
+        apply_batch_stream(
+            spark, folder, schema, ["k", "p"], "p", ["loaded_at", "batch_id"], "batch_id", table, f"{tmp_path}/state"
+        ).awaitTermination()
+        file_at(folder, f"a part{i}.parquet", "made up for this test: no Parquet file")
+    assert {(r.p, r.k) for r in spark.read.parquet(table).collect()} == {("x", 3), ("y", 2), (None, 5)}
+
+
 def test_small_files_that_wait_are_taken_together(spark, tmp_path):
     schema = spark.createDataFrame([], "a string, b string").schema
     for i in range(5):
