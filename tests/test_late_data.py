@@ -87,6 +87,17 @@ def test_small_files_that_wait_are_taken_together(spark, tmp_path):
         assert [f for f in os.listdir(f"{tmp_path}/{state}/commits") if not f.startswith(".")] == ["0"]
 
 
+def test_extract_counts_take_few_jobs_for_each_file(spark, tmp_path):
+    names = [(f"f{i}", day(i + 1)) for i in range(10)]
+    listed = spark.createDataFrame([(n, d.date(), d) for n, d in names], "file_name string, extract_date date, first_delivered_at timestamp")
+    for i, (name, _) in enumerate(names):
+        file_at(f"{tmp_path}/in", name, "h|h\n1|2\n", 10 - i)
+    query = start_extract_counts(spark, f"{tmp_path}/in", listed, f"{tmp_path}/out", f"{tmp_path}/state")
+    query.awaitTermination()
+    assert daily_counts(spark, f"{tmp_path}/out").count() == 10
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= 5 * len(names)
+
+
 def test_replay_keeps_load_order_across_restarts(spark):
     root, schema = new_scratch_dir(spark, "replay"), spark.createDataFrame([], "k int, p string").schema
     later, earlier = (2, day(5), 1, "x"), (1, day(2), 9, "x")
