@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from strata.llm import main_text
@@ -65,6 +66,14 @@ def test_pages_without_article_lose_what_the_host_repeats(spark):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+def test_pages_with_an_article_are_left_to_the_repeats_too():
+    page = pd.DataFrame({"page_id": [1], "url": ["https://h.example/"], "html": [ARTICLE], "page": [1], "version": [1]})
+    (parsed,) = main_text._parse(iter([page]))
+    row = next(parsed.itertuples())
+    assert " ".join(b for b, wanted in zip(row.blocks, row.open, strict=True) if wanted) == decided(ARTICLE)
+    assert "Home" in row.blocks and len(row.keys) > 0
+
+
 def test_no_pages(spark):
     assert main_text.extract(spark.createDataFrame([], SCHEMA)).count() == 0
 
