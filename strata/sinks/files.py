@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from strata.sources.delimited import has_long_records
+
 # Comma-separated export with a header. Whitespace is data; NULL is an empty field and an empty string is "".
 CSV_EXPORT_OPTIONS = {
     "header": "true",
@@ -32,8 +34,12 @@ _NULL_MARK = "\u0000"
 
 
 def read_csv_export(spark, path: str, schema) -> DataFrame:
-    """Read a CSV export back with its header and a known schema, keeping line breaks, and empty strings apart from NULL."""
-    return spark.read.schema(schema).options(**CSV_EXPORT_OPTIONS).option("nullValue", _NULL_MARK).option("multiLine", "true").csv(path)
+    """Read a CSV export back with its header and a known schema, keeping line breaks, and empty strings apart from NULL.
+
+    Files are split over tasks, unless values hold line breaks.
+    """
+    reader = spark.read.schema(schema).options(**CSV_EXPORT_OPTIONS).option("nullValue", _NULL_MARK)
+    return reader.option("multiLine", has_long_records(spark, path)).csv(path)
 
 
 DOCUMENT_ID = "_id"

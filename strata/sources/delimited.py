@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
@@ -58,9 +58,15 @@ def read_delimited(
 
 
 def has_long_records(spark: SparkSession, path: str) -> bool:
-    """Whether some value may hold a line break: a line then has an odd number of quotes."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    """Whether some value may hold a line break: a line then has an odd number of quotes, with or without those that a
+    backslash escapes, or a carriage return before its end."""
+
+    def odd(text: Column) -> Column:
+        return (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 1
+
+    line = F.col("value")
+    broken = odd(line) | odd(F.regexp_replace(line, r"\\.", "")) | line.rlike(r"\r[^\r]")
+    return not spark.read.option("lineSep", "\n").text(path).where(broken).isEmpty()
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import jobs
+from strata.catalog import session_conf
 from strata.operators.feed import parse_records
 from strata.operators.preview import preview
-from strata.session import unique_suffix
+from strata.session import new_scratch_dir, unique_suffix
+from strata.sinks.files import export_csv, read_csv_export
 from strata.sinks.tables import overwrite_partitions, replace_table
 from strata.sources.delimited import read_csv_inferred, read_delimited
 
@@ -74,3 +76,15 @@ def test_preview_returns_rows_of_the_input(spark):
     rows = [tuple(r) for r in preview(df, 5).collect()]
     assert len(rows) == 5 and all(rows.count(r) <= 3 for r in rows) and set(rows) <= {(1, "a"), (2, "b")}
     assert preview(df.limit(2), 5).count() == 2
+
+
+def test_exports_are_read_in_splits_unless_values_hold_line_breaks(spark):
+    # Made-up values: quotes and backslashes around a line break, which leave an even number of quotes on each line.
+    plain, broken = [(f"customer {i}", 'say "hi"', "\\") for i in range(500)], [('a"\nb"', "x", "\\"), ("c", None, "")]
+    for rows, split in ((plain, True), (broken, False)):
+        frame, path = spark.createDataFrame(rows, "a string, b string, c string"), new_scratch_dir(spark, "export")
+        export_csv(frame, path)
+        with session_conf(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+            back = read_csv_export(spark, path, frame.schema)
+            assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+            assert (back.rdd.getNumPartitions() > 1) == split
