@@ -95,7 +95,7 @@ def test_extract_counts_take_few_jobs_for_each_file(spark, tmp_path):
     query = start_extract_counts(spark, f"{tmp_path}/in", listed, f"{tmp_path}/out", f"{tmp_path}/state")
     query.awaitTermination()
     assert daily_counts(spark, f"{tmp_path}/out").count() == 10
-    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= 5 * len(names)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= 3 * len(names) + 5
 
 
 def test_replay_keeps_load_order_across_restarts(spark):
