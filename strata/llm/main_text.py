@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.arrays import Hasher, word_spans
-from strata.llm.storage import saved
+from strata.llm.storage import stored
 from strata.llm.uneven import join_uneven
 
 LONG = 10
@@ -278,21 +278,21 @@ def extract(pages: DataFrame) -> DataFrame:
     """
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
     keyed = pages.select("*", F.coalesce("page_id", F.lit(-1)).alias("page"), F.xxhash64("page_id", "url", "html").alias("version"))
-    parsed = saved(keyed.mapInPandas(_parse, _PARSED))
+    parsed = stored(keyed.mapInPandas(_parse, _PARSED))
 
     places = parsed.select("version", "page", F.explode("keys").alias("key"))
     shared = places.groupBy("key").agg(F.min("page").alias("low"), F.max("page").alias("high"), F.count("*").alias("n"))
-    shared = saved(shared.where("low < high").select("key", "n"))
+    shared = stored(shared.where("low < high").select("key", "n"))
     held = join_uneven(places.select("version", "key"), shared, "key", "n", places.count())
     held = held.groupBy("version").agg(F.collect_set("key").alias("shared"))
     outside = [F.expr("filter(blocks, (b, i) -> NOT article[i])").alias("blocks"), F.expr("filter(article, a -> NOT a)").alias("article")]
-    near = saved(parsed.select("version", "page", "host", *outside).join(held, "version"))
+    near = stored(parsed.select("version", "page", "host", *outside).join(held, "version"))
 
-    suffixes = saved(near.mapInPandas(_suffixes, "version long, page long, suffix binary, run long"))
+    suffixes = stored(near.mapInPandas(_suffixes, "version long, page long, suffix binary, run long"))
     array = suffixes.drop("version").repartitionByRange("suffix", "page").sortWithinPartitions("suffix", "page")
     classes = array.mapInPandas(_classes, "run long, low long, high long, n long").groupBy("run")  # of several tasks
     classes = classes.agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n"))
-    repeated = saved(classes.where("low < high").select("run", "n"))
+    repeated = stored(classes.where("low < high").select("run", "n"))
     lost = join_uneven(suffixes.select("version", "run"), repeated, "run", "n", suffixes.count())
     lost = lost.groupBy("version").agg(F.collect_set("run").alias("runs"))
 

@@ -1,8 +1,11 @@
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from strata.llm import main_text
+from strata.session import shared_root
 from tests.llm.texts import prose
 
 SCHEMA = "page_id long, url string, html string, text string"
@@ -132,3 +135,15 @@ def test_repeats_match_brute_force(spark):
     rows = [(i, "http://h.example", "".join(f"<p>{b}</p>" for b in page), None) for i, page in enumerate(pages)]
     got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()}
     assert [got[i] for i in range(40)] == brute_force(pages)
+
+
+def test_texts_are_stored_compressed_between_steps(spark):
+    def size():
+        root = shared_root(spark).removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(root) for f in files)
+
+    pages = [(i, "https://h.example/", f"<article>{prose(2000, i)}</article>", None) for i in range(200)]
+    frame = spark.createDataFrame(pages, SCHEMA)
+    before = size()
+    assert main_text.extract(frame).count() == 200
+    assert size() - before < sum(len(p[2]) for p in pages) / 2
