@@ -167,7 +167,7 @@ def build_features(spark: SparkSession, lake: Lake, spec: TableSpec = CUSTOMERS)
 def export_features_csv(spark: SparkSession, lake: Lake, target: str, spec: TableSpec = CUSTOMERS, files: int = 1) -> DataFrame:
     """Export the feature table to ``target`` as ``files`` CSV files with a header; return the export read back."""
     features = spark.table(lake.table(FEATURES, FEATURE_TABLE_NAME))
-    export_csv(features, target, files)
+    export_csv(features, target, files, stored=True)
     return read_csv_export(spark, target, spec.feature_schema)
 
 

@@ -16,15 +16,17 @@ CSV_EXPORT_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, path: str, files: int = 1) -> None:
+def export_csv(df: DataFrame, path: str, files: int = 1, stored: bool = False) -> None:
     """Replace the directory ``path`` with ``files`` comma-separated files, each starting with a header line.
 
     The upstream plan keeps its own parallelism: rows are redistributed into ``files`` partitions just before the
-    write instead of collapsing the whole computation into that many tasks.
+    write instead of collapsing the whole computation into that many tasks. Rows that are ``stored`` in columns need no such
+    step for a single file: its task reads them there, where they are smaller than in a shuffle.
     """
     if files < 1:
         raise ValueError("files must be at least 1")
-    df.repartition(files).write.mode("overwrite").options(**CSV_EXPORT_OPTIONS).csv(path)
+    dealt = df.coalesce(1) if stored and files == 1 else df.repartition(files)
+    dealt.write.mode("overwrite").options(**CSV_EXPORT_OPTIONS).csv(path)
 
 
 # Reading an export back: an unquoted empty field is NULL and a quoted one ("") the empty string. Spark turns a
