@@ -85,7 +85,7 @@ def _erase_from_whole(rows: DataFrame, key: str, given: DataFrame, replace: Call
     if counts["_erased"]:
         spark = rows.sparkSession
         staged = new_scratch_dir(spark, "erasure")
-        _without(rows, key, given).write.parquet(staged)
+        _without(rows, key, given).write.option("compression", "zstd").parquet(staged)
         try:
             replace(spark.read.schema(rows.schema).parquet(staged))
         except Exception:
@@ -116,7 +116,7 @@ def erase_customers(
     text = T.StructType([T.StructField(n, T.StringType()) for n in spec.feature_names])
     exported = read_csv_export(spark, csv_dir, text)
     files = max(len(exported.inputFiles()), 1)
-    found["csv"] = _erase_from_whole(exported, key, given, lambda kept: export_csv(kept, csv_dir, files))
+    found["csv"] = _erase_from_whole(exported, key, given, lambda kept: export_csv(kept, csv_dir, files, stored=True))
     documents = spark.read.text(collection).select("value", F.get_json_object("value", f"$.{key}").alias(key))
     found["collection"] = _erase_from_whole(
         documents, key, given, lambda kept: kept.select("value").write.mode("overwrite").text(collection)
