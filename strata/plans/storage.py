@@ -150,13 +150,15 @@ def layer_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def multiset_difference(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
     """Row counts of both sides and the rows left over on each after pairing equal rows (NULL equals NULL).
 
-    Both sides are tagged and unioned, then grouped once by all columns: grouping treats NULLs as equal, and the
-    map-side combine collapses repeated rows before the single shuffle, with no join.
+    Both sides are tagged and unioned, then grouped once by the row's text, in the form in which text tables keep every
+    value apart from NULL and from others. The map-side combine collapses repeated rows before the single shuffle, with no
+    join, and one text is far smaller there than many columns.
     """
-    tagged = left.select(*columns, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
-        right.select(*columns, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    row = F.to_csv(F.struct(*columns), catalog.TEXT_TABLE_OPTIONS).alias("_row")
+    tagged = left.select(row, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+        right.select(row, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
     )
-    per_row = tagged.groupBy(*columns).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    per_row = tagged.groupBy("_row").agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
     return per_row.agg(
         F.sum("_l").cast("bigint").alias("raw_rows"),
         F.sum("_r").cast("bigint").alias("landing_rows"),
