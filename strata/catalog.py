@@ -16,7 +16,8 @@ from strata.functions.delimited import SEPARATOR
 
 # Options of the raw layer's pipe-delimited text tables. Whitespace is data and quoted fields keep embedded separators.
 # NULL and the end of a record are noncharacters, which Unicode reserves for such internal use: so line breaks, control
-# characters and \N are data too, and files stay splittable.
+# characters and \N are data too. Files are compressed, which makes them several times smaller but leaves each to one
+# reading task, so they are kept short.
 TEXT_TABLE_OPTIONS = {
     "sep": SEPARATOR,
     "nullValue": "\ufdd0",
@@ -28,6 +29,8 @@ TEXT_TABLE_OPTIONS = {
     "multiLine": "false",
     "lineSep": "\ufdd1",
     "encoding": "UTF-8",
+    "compression": "lz4",
+    "maxRecordsPerFile": "1000000",
 }
 
 

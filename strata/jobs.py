@@ -125,7 +125,7 @@ def promote_curated(
     landing = spark.table(lake.table(LANDING, spec.name))
     table = lake.table(CURATED, spec.name)
     replace_table(quality(landing, spec, validate), table, lake.table_location(CURATED, spec.name), "parquet",
-                  spec.partition_names)
+                  spec.partition_names, dealt=quality is curate)
     preview(spark.table(table), 5).show()
     return spark.table(table)
 
@@ -156,7 +156,7 @@ def build_features(spark: SparkSession, lake: Lake, spec: TableSpec = CUSTOMERS)
     catalog.declare_parquet_table(spark, table, spec.feature_schema, spec.partition_names,
                                   lake.table_location(FEATURES, FEATURE_TABLE_NAME))
     features = project_features(spark.table(lake.table(CURATED, spec.name)), spec)
-    overwrite_partitions(features, table)
+    overwrite_partitions(features, table, dealt=True)
     catalog.recover_partitions(spark, table)
     return spark.table(table)
 
