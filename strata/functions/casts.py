@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 # Bytes 0x00-0x20 and 0x7F: space, tab, line breaks and other ASCII controls. A no-break space is kept.
 _EDGE = r"[\x00-\x20\x7F]"
+# Each pattern keeps in groups what Spark's own cast reads: a value then takes two matches and a cast, and the generated code
+# stays short enough to be compiled.
 # Optional sign, digits with at most one '.'; '5.', '.5' and '.' are accepted.
-_INT_TEXT = r"^[+-]?(\d+\.?\d*|\.\d*)\z"
-# Decimal with optional fraction and exponent, optionally followed by a d/f type suffix.
-_DOUBLE_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dDfF]?\z"
-_NAN_TEXT = r"^(?i)[+-]?nan\z"
-_POS_INF_TEXT = r"^(?i)\+?inf(inity)?\z"
-_NEG_INF_TEXT = r"^(?i)-inf(inity)?\z"
+_INT_TEXT = rf"^{_EDGE}*([+-]?)(?=[\d.])(\d*)(?:\.\d*)?{_EDGE}*\z"
+_WHOLE_PART = "$10$2"  # group 1, a zero, group 2
+# Decimal with optional fraction and exponent, optionally followed by a d/f type suffix; or NaN, Inf or Infinity.
+_DOUBLE_TEXT = (
+    rf"(?i)^{_EDGE}*(?:([+-]?(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?)[df]?|[+-]?(nan)|([+-]?inf(?:inity)?)){_EDGE}*\z"
+)
+_DOUBLE_PART = "$1$2$3"
 # Blank: empty, or only spaces, tabs, carriage returns, line feeds, vertical tabs and form feeds.
 _BLANK_TEXT = r"^[ \t\r\n\x0B\f]*\z"
 
@@ -35,21 +38,14 @@ def strip_control(c: Column | str) -> Column:
 
 def cast_int(c: Column | str) -> Column:
     """Text to a 32-bit int: the integer part, truncated toward zero; NULL if malformed or out of range."""
-    text = strip_control(c)
-    whole = F.regexp_replace(text, r"\.\d*\z", "")
-    whole = F.when(whole.rlike(r"^[+-]?\z"), F.concat(whole, F.lit("0"))).otherwise(whole)
-    return F.when(text.rlike(_INT_TEXT), whole.try_cast("int"))
+    c = _col(c)
+    return F.when(c.rlike(_INT_TEXT), F.regexp_replace(c, _INT_TEXT, _WHOLE_PART).try_cast("int"))
 
 
 def cast_double(c: Column | str) -> Column:
     """Text to the nearest double; NaN and (signed) Inf/Infinity in any case; NULL if malformed."""
-    text = strip_control(c)
-    return (
-        F.when(text.rlike(_DOUBLE_TEXT), F.regexp_replace(text, r"[dDfF]\z", "").try_cast("double"))
-        .when(text.rlike(_NAN_TEXT), F.lit(float("nan")))
-        .when(text.rlike(_POS_INF_TEXT), F.lit(float("inf")))
-        .when(text.rlike(_NEG_INF_TEXT), F.lit(float("-inf")))
-    )
+    c = _col(c)
+    return F.when(c.rlike(_DOUBLE_TEXT), F.regexp_replace(c, _DOUBLE_TEXT, _DOUBLE_PART).try_cast("double"))
 
 
 def fill_blank(c: Column | str, default: str = "0") -> Column:

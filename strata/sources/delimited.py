@@ -65,7 +65,8 @@ def has_long_records(spark: SparkSession, path: str) -> bool:
         return (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 1
 
     line = F.col("value")
-    broken = odd(line) | odd(F.regexp_replace(line, r"\\.", "")) | line.rlike(r"\r[^\r]")
+    quoted = line.contains('"') & (odd(line) | odd(F.regexp_replace(line, r"\\.", "")))
+    broken = quoted | (line.contains("\r") & line.rlike(r"\r[^\r]"))
     return not spark.read.option("lineSep", "\n").text(path).where(broken).isEmpty()
 
 

@@ -93,3 +93,17 @@ def test_delimited_lines_bind_by_position(spark, line, expected):
     df = spark.createDataFrame([(line,)], "line string").select(split_fields("line").alias("t"))
     row = df.select(*record_fields("t", ["a", "b", "c"])).first()
     assert list(row) == expected
+
+
+def test_casts_match_each_text_twice_at_most(spark):
+    df = spark.createDataFrame([("1.5",)], "v string")
+    for cast in (cast_int, cast_double):
+        plan = df.select(cast("v").alias("n"))._jdf.queryExecution().analyzed().toString().lower()
+        assert 0 < plan.count("rlike") + plan.count("regexp_") <= 2
+
+
+def test_lines_with_and_without_quotes_split_alike(spark):
+    lines = ["a||b|", "a||b|\r", '"a"||b|', "", "|", '"a|b"|c', None]
+    got = spark.createDataFrame([(x,) for x in lines], "line string").select(split_fields("line").alias("f"))
+    assert [r["f"] for r in got.collect()] == [
+        ["a", "", "b", ""], ["a", "", "b", ""], ['"a"', "", "b", ""], [""], ["", ""], ['"a|b"', "c"], None]
