@@ -22,7 +22,8 @@ def eligible(features: DataFrame) -> DataFrame:
     """Rows with no NULL or NaN among the required numeric inputs."""
     cond = F.lit(True)
     for c in REQUIRED:
-        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
+        # Named once, so that what computes the column is not repeated in the filter.
+        cond = cond & ~F.isnan(F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))))
     return features.filter(cond)
 
 

@@ -51,3 +51,16 @@ def test_identical_inputs_get_identical_scores(spark, sf0001):
     inputs = m.NUMERIC_INPUTS + [m.CATEGORY]
     spread = scored.groupBy(*inputs).agg(F.countDistinct("score").alias("n")).filter("n > 1")
     assert spread.count() == 0
+
+
+def test_eligible_rows_cast_each_input_once(spark):
+    from strata.functions.casts import cast_double
+    from strata.operators import model as m
+
+    texts = [("1",) * 4, ("1", None, "1", "1"), ("1", "1", "NaN", "1"), ("1", "1", "1", "x"), ("inf",) * 4]
+    rows = spark.createDataFrame(texts, m.REQUIRED)
+    kept = m.eligible(rows.select([cast_double(c).alias(c) for c in m.REQUIRED]))
+    assert sorted(r["tenure"] for r in kept.collect()) == [1.0, float("inf")]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString().lower()
+    condition = next(line for line in plan.splitlines() if "filter" in line)
+    assert condition.count("rlike") == len(m.REQUIRED)
